@@ -54,20 +54,6 @@ def choose_best(errors: list[float | None]) -> int:
     return best
 
 
-def cold_start_counts(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row: n_rows, rows whose user, item, or either has no training row."""
-    users = distinct_ids(train, "user_id").withColumn("_u", F.lit(True))
-    items = distinct_ids(train, "item_id").withColumn("_i", F.lit(True))
-    flagged = rows.join(users, "user_id", "left").join(items, "item_id", "left")
-    cold_u = F.col("_u").isNull()
-    cold_i = F.col("_i").isNull()
-    return flagged.agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count(F.when(cold_u, 1)).alias("n_cold_user"),
-        F.count(F.when(cold_i, 1)).alias("n_cold_item"),
-        F.count(F.when(cold_u | cold_i, 1)).alias("n_cold"))
-
-
 def mean_predictor_rmse(train: DataFrame, rows: DataFrame) -> DataFrame:
     """One row: the training mean, the RMSE of predicting it for every row, and n."""
     mean = train.agg(F.avg("rating").alias("mean_train"))
