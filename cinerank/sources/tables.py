@@ -126,6 +126,41 @@ class TableStore:
         df.write.mode("append").parquet(path)
         return path
 
+    def commit_batch(self, name: str, batch_id: int, df: DataFrame) -> bool:
+        """Write one micro-batch's rows exactly once; returns False if it was already committed.
+
+        Each attempt writes to its own folder; a batch counts as committed
+        once one attempt has Spark's ``_SUCCESS`` marker. A replayed batch
+        (same id after a restart) finds that marker and is skipped, and a
+        crashed attempt's partial files are simply never read.
+        """
+        if self._committed_attempt(name, batch_id) is not None:
+            return False
+        import uuid
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batches/{batch_id:012d}/{uuid.uuid4().hex}")
+        return True
+
+    def _committed_attempt(self, name: str, batch_id: int) -> str | None:
+        folder = f"{self.root}/{name}/batches/{batch_id:012d}"
+        for attempt, is_dir in sorted(fs.list_children(self.spark, folder)):
+            if is_dir and fs.exists(self.spark, f"{folder}/{attempt}/_SUCCESS"):
+                return f"{folder}/{attempt}"
+        return None
+
+    def read_batches(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        """All committed micro-batches of a table (one attempt per batch)."""
+        paths = []
+        for batch, is_dir in sorted(fs.list_children(self.spark, f"{self.root}/{name}/batches")):
+            if is_dir and batch.isdigit():
+                attempt = self._committed_attempt(name, int(batch))
+                if attempt is not None:
+                    paths.append(attempt)
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {name!r} has no committed batch under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.parquet(*paths)
+
     def metadata(self, name: str) -> dict | None:
         path = self.current_path(name)
         if path is None:
