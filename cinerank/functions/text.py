@@ -26,8 +26,13 @@ def nfc(values: pd.Series) -> pd.Series:
     return values.map(one)
 
 
+# Marked non-deterministic only so the optimizer evaluates it once per row
+# instead of copying it into every filter pushed below the projection.
+_nfc_once = nfc.asNondeterministic()
+
+
 def normal_form(text: Column) -> Column:
     """NFC, trimmed, inner white space collapsed, lower-cased; NULL if empty."""
-    trimmed = F.regexp_replace(nfc(text), r"^\s+|\s+$", "")
+    trimmed = F.regexp_replace(_nfc_once(text), r"^\s+|\s+$", "")
     collapsed = F.lower(F.regexp_replace(trimmed, r"\s+", " "))
     return F.when(collapsed == "", F.lit(None).cast("string")).otherwise(collapsed)

@@ -28,31 +28,31 @@ def exact_duplicate_groups(ratings: DataFrame) -> DataFrame:
 def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per check with the number of offending rows (zero counts included).
 
-    Everything is derived from one grouping of the rows by their content: the
-    row-level checks are weighted sums over the groups, repeats are
-    ``n - 1`` per content group, re-ratings ``n - 1`` per pair minus repeats.
+    The rows are shuffled once, by (user_id, item_id); grouping by full
+    content and then by pair both reuse that partitioning. An exact repeat is
+    a row beyond the first of its content group; a re-rating is a row beyond
+    the first of its pair that is not an exact repeat, i.e. one per extra
+    distinct content of the pair. Row-level checks are a plain global
+    aggregate, and orphans come from per-item counts (partially aggregated,
+    so a hot item is one row per task) anti-joined with the catalog.
     """
-    groups = ratings.groupBy(*CONTENT_COLS).agg(F.count(F.lit(1)).alias("n"))
     r = F.col("rating")
-    weight = F.col("n")
-    on_scale = r.isin(ON_SCALE_VALUES)
-    row_checks = groups.agg(
-        F.sum(F.when(r.isNull(), weight).otherwise(0)).alias("null_rating"),
-        F.sum(F.when(F.isnan(r), weight).otherwise(0)).alias("nan_rating"),
-        F.sum(F.when(r.isNotNull() & ~F.isnan(r) & ~on_scale, weight).otherwise(0)).alias("off_scale"),
-        F.sum(F.when(F.col("rated_at").isNull(), weight).otherwise(0)).alias("null_rated_at"),
-        F.sum(weight - 1).alias("exact_repeat"),
-    )
-    per_pair = (groups.groupBy("user_id", "item_id").agg(F.sum("n").alias("n"))
-                .agg(F.sum(F.col("n") - 1).alias("pair_repeats")))
-    orphans = (groups.groupBy("item_id").agg(F.sum("n").alias("n"))
+    row_checks = ratings.agg(
+        F.count(F.when(r.isNull(), 1)).alias("null_rating"),
+        F.count(F.when(F.isnan(r), 1)).alias("nan_rating"),
+        F.count(F.when(r.isNotNull() & ~F.isnan(r) & ~r.isin(ON_SCALE_VALUES), 1)).alias("off_scale"),
+        F.count(F.when(F.col("rated_at").isNull(), 1)).alias("null_rated_at"))
+    contents = (ratings.select(*CONTENT_COLS).repartition("user_id", "item_id")
+                .groupBy(*CONTENT_COLS).agg(F.count(F.lit(1)).alias("n")))
+    repeats = (contents.groupBy("user_id", "item_id")
+               .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_contents"))
+               .agg(F.sum(F.col("n") - F.col("n_contents")).alias("exact_repeat"),
+                    F.sum(F.col("n_contents") - 1).alias("rerated")))
+    orphans = (ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
                .join(distinct_ids(movies, "item_id"), "item_id", "left_anti")
                .agg(F.sum("n").alias("orphan_item")))
-    summary = row_checks.crossJoin(per_pair).crossJoin(orphans).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("null_rating", "nan_rating", "off_scale", "null_rated_at", "orphan_item", "exact_repeat")],
-        (F.coalesce(F.col("pair_repeats"), F.lit(0)) - F.coalesce(F.col("exact_repeat"), F.lit(0)))
-        .cast("bigint").alias("rerated"))
+    summary = row_checks.crossJoin(repeats).crossJoin(orphans).select(
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in QUALITY_CHECKS])
     stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("check"), F.col(c).alias("n_rows"))
                                   for c in QUALITY_CHECKS]))
     return summary.select(stacked.alias("s")).select("s.check", "s.n_rows")
