@@ -18,26 +18,32 @@ DEFAULT_RANK = 4
 DEFAULT_MAX_ITER = 10
 DEFAULT_REG_PARAM = 0.01
 DEFAULT_SEED = 0
-DEFAULT_BLOCKS = 10
+
+
+def default_blocks(spark) -> int:
+    """Half the default parallelism, at least 2."""
+    return max(2, spark.sparkContext.defaultParallelism // 2)
 
 
 def fit_als(ratings: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED,
-            num_blocks: int = DEFAULT_BLOCKS) -> FactorModel:
+            num_blocks: int | None = None) -> FactorModel:
     """Fit user and item factors of length ``rank`` to (user_id, item_id, rating) rows.
 
     Ids must fit in 32 bits (Spark ML's requirement). Factor tables come back
     with 64-bit ids. Intermediate RDDs are checkpointed to the shared checkpoint
     folder every ten iterations, which bounds lineage on long fits.
     """
-    checkpoint_root(ratings.sparkSession)
+    spark = ratings.sparkSession
+    checkpoint_root(spark)
+    blocks = num_blocks or default_blocks(spark)
     data = ratings.select(F.col("user_id").cast("int").alias("user"),
                           F.col("item_id").cast("int").alias("item"),
                           F.col("rating").cast("float").alias("rating"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
-              numUserBlocks=num_blocks, numItemBlocks=num_blocks, checkpointInterval=10)
+              numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=10)
     model = als.fit(data)
     users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
     items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")

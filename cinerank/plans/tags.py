@@ -6,6 +6,8 @@ Normal tags use Unicode NFC, which DuckDB provides as ``nfc_normalize``; the
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from cinerank.functions.times import parse_time_text
 from cinerank.operators import stats
 from cinerank.plans.inputs import USABLE_SQL, tables
 
+log = logging.getLogger(__name__)
+
 NORMAL_TAG_SQL = (r"nullif(lower(regexp_replace(regexp_replace(nfc_normalize(tag), '^\s+|\s+$', '', 'g'), "
                   r"'\s+', ' ', 'g')), '')")
 
@@ -58,10 +62,17 @@ FROM tags
 
 
 def parse_tag_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each tag row with its time text parsed to a timestamp and how it was read."""
+    """Each tag row with its time text parsed to a timestamp and how it was read.
+
+    The number of rows per status is logged, as a quick check of how much of
+    the time text could be read.
+    """
     (tags,) = tables(spark, tables_dir, "tags")
     parsed, status = parse_time_text(F.col("tagged_at"))
-    return tags.select("user_id", "item_id", "tag", "tagged_at", parsed.alias("parsed_at"), status.alias("status"))
+    out = tags.select("user_id", "item_id", "tag", "tagged_at", parsed.alias("parsed_at"), status.alias("status"))
+    counts = {r["status"]: r["n_rows"] for r in tag_time_status_counts(out).collect()}
+    log.warning("tag times per status: %s", counts)
+    return out
 
 
 def tag_time_status_counts(parsed: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import evaluate
-from cinerank.operators.als import DEFAULT_MAX_ITER, DEFAULT_REG_PARAM, DEFAULT_SEED, fit_als
+from cinerank.operators.als import DEFAULT_MAX_ITER, DEFAULT_REG_PARAM, DEFAULT_SEED, default_blocks, fit_als
 from cinerank.operators.factors import FactorModel, predict_pairs, predict_pairs_left
 from cinerank.operators.ratings import distinct_ids, project_ratings, usable, with_split
 from cinerank.plans.inputs import default_newcomer, has_ratings, tables
@@ -79,7 +79,7 @@ def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_
         for df in parts.values():
             df.unpersist()
     settings = {"reg_param": reg_param, "seed": seed, "split_seed": split_seed, "max_iter": max_iter,
-                "ranks": list(ranks)}
+                "ranks": list(ranks), "num_blocks": default_blocks(ratings.sparkSession)}
     return Selection(metrics, best, models[best], test, settings)
 
 
@@ -100,7 +100,7 @@ def load_selection(store: TableStore, fingerprint: str) -> Selection | None:
     if meta.get("rank") != metas[1].get("rank"):
         return None
     model = FactorModel(store.read("user_factors"), store.read("item_factors"), meta["rank"])
-    settings = {k: meta[k] for k in ("reg_param", "seed", "split_seed", "max_iter", "ranks")}
+    settings = {k: meta.get(k) for k in ("reg_param", "seed", "split_seed", "max_iter", "ranks", "num_blocks")}
     return Selection(meta["metrics"], meta["best"], model, meta["test"], settings)
 
 
@@ -193,20 +193,21 @@ def score_catalog_for_top_users(spark: SparkSession, tables_dir: str, n_users: i
     return predict_pairs(candidate_pairs(top, movies), model).select("user_id", "item_id", "prediction")
 
 
-def rank_grid_cross_check(spark: SparkSession, tables_dir: str, split_seeds=(0, 1, 2),
-                          als_seeds=(0, 1)) -> DataFrame:
-    """Rank search repeated over split seeds and ALS seeds, to judge how stable the choice is.
+def rank_grid_cross_check(spark: SparkSession, tables_dir: str,
+                          settings=((0, 0), (1, 0), (2, 0), (0, 1))) -> DataFrame:
+    """Rank search repeated under other splits and ALS seeds, to judge how stable the choice is.
 
-    One row per (split_seed, als_seed, rank) with validation RMSE and whether
-    that rank won its search; ``stable`` tells whether every search chose it.
+    ``settings`` lists (split_seed, als_seed) pairs: three splits with the
+    default ALS seed, and the default split with another ALS seed. One row per
+    (split_seed, als_seed, rank) with validation RMSE and whether that rank
+    won its search; ``stable`` tells whether every search chose the same rank.
     """
     (ratings,) = tables(spark, tables_dir, "ratings")
     rows = []
-    for split_seed in split_seeds:
-        for als_seed in als_seeds:
-            sel = select_model(ratings, seed=als_seed, split_seed=split_seed)
-            for i, m in enumerate(sel.metrics):
-                rows.append((split_seed, als_seed, m["rank"], m["validation_rmse"], i == sel.best))
+    for split_seed, als_seed in settings:
+        sel = select_model(ratings, seed=als_seed, split_seed=split_seed)
+        for i, m in enumerate(sel.metrics):
+            rows.append((split_seed, als_seed, m["rank"], m["validation_rmse"], i == sel.best))
     chosen = {r[2] for r in rows if r[4]}
     rows = [r + (len(chosen) == 1 and r[4],) for r in rows]
     return spark.createDataFrame(rows, "split_seed int, als_seed int, rank int, validation_rmse double, "
