@@ -57,12 +57,13 @@ def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_
                  max_iter: int = DEFAULT_MAX_ITER) -> Selection:
     """Fit each rank on the training split and choose by validation RMSE.
 
-    The three splits are persisted once and reused by every fit. The least
+    The usable rows are labelled with their split and persisted once; every
+    fit and every evaluation reads the cached rows. The least
     finite validation RMSE wins, the earliest rank on ties; the chosen model
     is then scored on the test split.
     """
-    split = with_split(project_ratings(usable(ratings)), split_seed)
-    parts = {name: split.where(F.col("split") == name).drop("split").persist(StorageLevel.MEMORY_AND_DISK)
+    labelled = with_split(project_ratings(usable(ratings)), split_seed).persist(StorageLevel.MEMORY_AND_DISK)
+    parts = {name: labelled.where(F.col("split") == name).drop("split")
              for name in ("train", "validation", "test")}
     try:
         metrics, models = [], []
@@ -76,8 +77,7 @@ def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_
         best = evaluate.choose_best([m["validation_rmse"] for m in metrics])
         test = evaluate.rmse_report(parts["test"], models[best]).first().asDict()
     finally:
-        for df in parts.values():
-            df.unpersist()
+        labelled.unpersist()
     settings = {"reg_param": reg_param, "seed": seed, "split_seed": split_seed, "max_iter": max_iter,
                 "ranks": list(ranks), "num_blocks": default_blocks(ratings.sparkSession)}
     return Selection(metrics, best, models[best], test, settings)
