@@ -20,6 +20,21 @@ DEFAULT_REG_PARAM = 0.01
 DEFAULT_SEED = 0
 
 
+# An id with more usable ratings than this switches the fit to partial sums per task.
+HOT_ID_ROWS = 20_000_000
+
+
+def has_hot_id(data: DataFrame, limit: int = HOT_ID_ROWS) -> bool:
+    """Whether any user or item has more than ``limit`` rows (checked only on large inputs)."""
+    if data.count() <= limit:
+        return False
+    for col in ("user_id", "item_id"):
+        top = data.groupBy(col).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
+        if top is not None and top > limit:
+            return True
+    return False
+
+
 def default_blocks(spark) -> int:
     """Half the default parallelism, at least 2."""
     return max(2, spark.sparkContext.defaultParallelism // 2)
@@ -27,13 +42,22 @@ def default_blocks(spark) -> int:
 
 def fit_als(ratings: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED,
-            num_blocks: int | None = None) -> FactorModel:
+            num_blocks: int | None = None, method: str = "auto") -> FactorModel:
     """Fit user and item factors of length ``rank`` to (user_id, item_id, rating) rows.
 
-    Ids must fit in 32 bits (Spark ML's requirement). Factor tables come back
-    with 64-bit ids. Intermediate RDDs are checkpointed to the shared checkpoint
-    folder every ten iterations, which bounds lineage on long fits.
+    ``method`` 'blocks' uses Spark ML's blocked ALS: ids must fit in 32 bits,
+    factor tables come back with 64-bit ids, and intermediate RDDs are
+    checkpointed every ten iterations. 'partial' uses
+    :func:`cinerank.operators.als_partial.fit_als_partial`, which sums each
+    id's normal equations from per-task partials and so stays balanced when
+    one user or item holds a large share of all ratings. 'auto' picks
+    'partial' only when some id has more than ``HOT_ID_ROWS`` rows.
     """
+    if method == "auto":
+        method = "partial" if has_hot_id(ratings) else "blocks"
+    if method == "partial":
+        from cinerank.operators.als_partial import fit_als_partial
+        return fit_als_partial(ratings, rank=rank, max_iter=max_iter, reg_param=reg_param, seed=seed)
     spark = ratings.sparkSession
     checkpoint_root(spark)
     blocks = num_blocks or default_blocks(spark)

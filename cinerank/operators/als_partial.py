@@ -1,0 +1,133 @@
+"""ALS whose per-id work never lands in one task: normal equations summed from per-task partials.
+
+Each half-iteration solves one side (users or items) with the other side's
+factors held fixed:
+
+1. join the ratings with the fixed side's factors (broadcast when the factor
+   table's checked size allows, otherwise a shuffle join that adaptive
+   execution splits when one id is skewed);
+2. in every task, rows sorted by the id being solved are reduced to one
+   partial row per id: Σ y yᵀ, Σ r y and the count (``mapInPandas``, O(1)
+   state per task);
+3. partials are summed per id with ordinary grouped aggregation (partial
+   aggregation first), so an id holding a third of all ratings costs one
+   partial row per task, never a third of the data in one task;
+4. each id's r×r system (Σ y yᵀ + λ n I) x = Σ r y is solved in a vectorized
+   pandas UDF.
+
+Factor tables are checkpointed after every half-iteration, which bounds
+lineage and lets a lost executor cost one half-iteration at most. Users are
+solved last, so the final user vectors satisfy their normal equations
+exactly for the final item vectors.
+"""
+
+from __future__ import annotations
+
+import numpy as np
+import pandas as pd
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from cinerank.operators.factors import FactorModel
+from cinerank.session import cut_lineage
+
+# Factor tables up to this many bytes (ids x rank x 8) are broadcast to the ratings.
+MAX_BROADCAST_FACTOR_BYTES = 256 << 20
+
+_PARTIAL_SCHEMA = T.StructType([
+    T.StructField("key", T.LongType()),
+    T.StructField("g", T.ArrayType(T.DoubleType())),
+])
+
+
+def _initial_factors(ids: DataFrame, id_col: str, rank: int, seed: int) -> DataFrame:
+    """Hash-derived start vectors in [-1, 1), scaled to unit length; reproducible per id."""
+    comps = [F.xxhash64(F.lit(seed), F.col(id_col), F.lit(j)).cast("double") / F.lit(float(2 ** 63))
+             for j in range(rank)]
+    raw = F.array(*comps)
+    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, v: acc + v * v))
+    return ids.select(F.col(id_col).alias("id"), F.transform(raw, lambda v: v / norm).alias("features"))
+
+
+def _partial_sums(rank: int):
+    """Per-task reducer: rows sorted by key -> one (key, [Σ y yᵀ, Σ r y, n]) row per key."""
+    width = rank * rank + rank + 1
+
+    def reduce_batches(batches):
+        carry_key, carry = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf["key"].to_numpy()
+            ys = pdf[[f"y{j}" for j in range(rank)]].to_numpy(dtype=np.float64)
+            rs = pdf["rating"].to_numpy(dtype=np.float64)
+            terms = np.empty((len(keys), width))
+            terms[:, :rank * rank] = (ys[:, :, None] * ys[:, None, :]).reshape(len(keys), -1)
+            terms[:, rank * rank:rank * rank + rank] = ys * rs[:, None]
+            terms[:, -1] = 1.0
+            starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
+            sums = np.add.reduceat(terms, starts, axis=0)
+            run_keys = keys[starts]
+            if carry_key is not None:
+                if run_keys[0] == carry_key:
+                    sums[0] += carry
+                else:
+                    yield pd.DataFrame({"key": [carry_key], "g": [carry]})
+            carry_key, carry = run_keys[-1], sums[-1]
+            if len(run_keys) > 1:
+                yield pd.DataFrame({"key": run_keys[:-1], "g": list(sums[:-1])})
+        if carry_key is not None:
+            yield pd.DataFrame({"key": [carry_key], "g": [carry]})
+
+    return reduce_batches
+
+
+def _solver(rank: int, reg_param: float):
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def solve(sums: pd.Series) -> pd.Series:
+        out = []
+        for g in sums:
+            g = np.asarray(g, dtype=np.float64)
+            n = g[-1]
+            a = g[:rank * rank].reshape(rank, rank) + reg_param * n * np.eye(rank)
+            out.append(np.linalg.solve(a, g[rank * rank:rank * rank + rank]).tolist())
+        return pd.Series(out)
+    return solve
+
+
+def _solve_side(ratings: DataFrame, fixed: DataFrame, key_col: str, other_col: str, n_fixed: int,
+                rank: int, reg_param: float) -> DataFrame:
+    y = fixed.select(F.col("id").alias(other_col), F.col("features").alias("y"))
+    if n_fixed * rank * 8 <= MAX_BROADCAST_FACTOR_BYTES:
+        y = F.broadcast(y)
+    # Components as plain double columns reach pandas as numpy arrays, not objects.
+    joined = (ratings.join(y, other_col)
+              .select(F.col(key_col).alias("key"), "rating", *[F.col("y")[j].alias(f"y{j}") for j in range(rank)])
+              .sortWithinPartitions("key"))
+    partials = joined.mapInPandas(_partial_sums(rank), _PARTIAL_SCHEMA)
+    summed = (partials.select("key", F.posexplode("g").alias("pos", "v"))
+              .groupBy("key", "pos").agg(F.sum("v").alias("v"))
+              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_s"))
+              .select("key", F.transform("_s", lambda s: s["v"]).alias("g")))
+    solved = summed.select(F.col("key").alias("id"), _solver(rank, reg_param)(F.col("g")).alias("features"))
+    return cut_lineage(solved)
+
+
+def fit_als_partial(ratings: DataFrame, rank: int = 4, max_iter: int = 10, reg_param: float = 0.01,
+                    seed: int = 0) -> FactorModel:
+    """Fit (user_id, item_id, rating) rows by ALS-WR with skew-proof per-id aggregation."""
+    data = ratings.select("user_id", "item_id", F.col("rating").cast("double")).persist(
+        StorageLevel.MEMORY_AND_DISK)
+    try:
+        users = cut_lineage(_initial_factors(data.select("user_id").distinct(), "user_id", rank, seed))
+        n_users = users.count()
+        items = None
+        n_items = data.select("item_id").distinct().count()
+        for _ in range(max_iter):
+            items = _solve_side(data, users, "item_id", "user_id", n_users, rank, reg_param)
+            users = _solve_side(data, items, "user_id", "item_id", n_items, rank, reg_param)
+    finally:
+        data.unpersist()
+    return FactorModel(users, items, rank)
