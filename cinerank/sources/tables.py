@@ -147,11 +147,11 @@ class TableStore:
                 return f"{folder}/{attempt}"
         return None
 
-    def read_batches(self, name: str, schema: T.StructType | None = None) -> DataFrame:
-        """All committed micro-batches of a table (one attempt per batch)."""
+    def read_batches(self, name: str, schema: T.StructType | None = None, after: int = -1) -> DataFrame:
+        """Committed micro-batches of a table with batch id above ``after`` (one attempt per batch)."""
         paths = []
         for batch, is_dir in sorted(fs.list_children(self.spark, f"{self.root}/{name}/batches")):
-            if is_dir and batch.isdigit():
+            if is_dir and batch.isdigit() and int(batch) > after:
                 attempt = self._committed_attempt(name, int(batch))
                 if attempt is not None:
                     paths.append(attempt)

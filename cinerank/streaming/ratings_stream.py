@@ -4,8 +4,9 @@ Every job reads a folder that new rating files land in, keeps its progress
 (and aggregation state) in a checkpoint folder, and runs with an
 ``availableNow`` trigger: it processes what has arrived, then stops. Run it
 again with the same checkpoint and it resumes where it stopped, never reading
-a file twice. Outputs go to a :class:`TableStore`; snapshot outputs are new
-versions per micro-batch, appended outputs are committed once per batch id.
+a file twice. Outputs go to a :class:`TableStore`: stateful jobs commit only the keys a
+micro-batch changed, once per batch id, and readers merge those deltas with a
+periodically compacted base; appended outputs are committed once per batch id.
 """
 
 from __future__ import annotations
@@ -32,58 +33,100 @@ def _start(df: DataFrame, mode: str, checkpoint: str, write) -> StreamingQuery:
             .trigger(availableNow=True).start())
 
 
+def read_updates(store: TableStore, table: str, keys: list[str]) -> DataFrame:
+    """A table kept as a compacted base plus per-batch deltas; the newest update per key wins.
+
+    Every delta row carries the running value of its key as of its batch
+    (update output mode), so the row from the highest batch id is current.
+    """
+    meta = store.metadata(table) or {}
+    through = meta.get("through_batch", -1)
+    deltas = store.read_batches(f"{table}_deltas", after=through) if _has_batches(store, table) else None
+    parts = [d for d in (store.read(table) if store.exists(table) else None, deltas) if d is not None]
+    if not parts:
+        raise FileNotFoundError(f"table {table!r} has no rows yet")
+    rows = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    value_cols = [c for c in rows.columns if c not in keys and c != "_batch"]
+    newest = F.max(F.struct("_batch", *value_cols)).alias("_n")
+    return rows.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"_n.{c}").alias(c) for c in value_cols])
+
+
+def _has_batches(store: TableStore, table: str) -> bool:
+    from cinerank.sources import fs
+    return bool(fs.list_children(store.spark, f"{store.root}/{table}_deltas/batches"))
+
+
+def _updates_writer(store: TableStore, table: str, keys: list[str], compact_every: int):
+    """foreachBatch writer: commit the changed keys once per batch id, compact every few batches."""
+    def write(batch: DataFrame, batch_id: int) -> None:
+        store.commit_batch(f"{table}_deltas", batch_id, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")))
+        if (batch_id + 1) % compact_every == 0:
+            merged = read_updates(store, table, keys).withColumn("_batch", F.lit(batch_id).cast("bigint"))
+            store.overwrite(table, merged, metadata={"through_batch": batch_id})
+    return write
+
+
 def item_stats_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
-                      table: str = "item_stats", max_files_per_trigger: int = 1) -> StreamingQuery:
+                      table: str = "item_stats", compact_every: int = 8,
+                      max_files_per_trigger: int = 1) -> StreamingQuery:
     """Per-item usable rating count and mean, kept current as files arrive.
 
-    State is one (count, sum) per item in the checkpointed state store; each
-    micro-batch writes the full table as a new version.
+    State is one (count, sum) per item in the checkpointed state store. Each
+    micro-batch commits only the items it changed (update mode); read the
+    table with :func:`read_item_stats`.
     """
     agg = (usable(ratings_stream(spark, source_dir, max_files_per_trigger)).groupBy("item_id")
-           .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("_sum")))
+           .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")))
+    return _start(agg, "update", checkpoint, _updates_writer(store, table, ["item_id"], compact_every))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite(table, batch.select("item_id", "n_ratings",
-                                            (F.col("_sum") / F.col("n_ratings")).alias("avg_rating")))
-    return _start(agg, "complete", checkpoint, write)
+
+def read_item_stats(store: TableStore, table: str = "item_stats") -> DataFrame:
+    rows = read_updates(store, table, ["item_id"])
+    return rows.select("item_id", "n_ratings", (F.col("sum_rating") / F.col("n_ratings")).alias("avg_rating"))
 
 
 def hourly_item_counts_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
-                              table: str = "hourly_item_counts", max_files_per_trigger: int = 1) -> StreamingQuery:
+                              table: str = "hourly_item_counts", compact_every: int = 8,
+                              max_files_per_trigger: int = 1) -> StreamingQuery:
     """Usable ratings per item per UTC hour; late rows still count in their own hour.
 
     Without a watermark every (item, hour) stays in state, which is what
-    counting arbitrarily late rows requires.
+    counting arbitrarily late rows requires; each micro-batch commits only
+    the (item, hour) counts it changed. Read with :func:`read_updates`.
     """
     rows = usable(ratings_stream(spark, source_dir, max_files_per_trigger)).where(F.col("rated_at").isNotNull())
     agg = (rows.groupBy("item_id", utc_hour_start(F.col("rated_at")).alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("n_ratings")))
+    return _start(agg, "update", checkpoint,
+                  _updates_writer(store, table, ["item_id", "hour_start"], compact_every))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite(table, batch)
-    return _start(agg, "complete", checkpoint, write)
+
+def _newest_per_pair(rows: DataFrame) -> DataFrame:
+    key = F.struct(F.col("rated_at").isNotNull().alias("has_time"), "rated_at", "row_id", "rating")
+    return (rows.groupBy("user_id", "item_id").agg(F.max(key).alias("_w"))
+            .select("user_id", "item_id", F.col("_w.row_id").alias("row_id"),
+                    F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at")))
 
 
 def latest_rating_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
-                         table: str = "latest_ratings", max_files_per_trigger: int = 1) -> StreamingQuery:
+                         table: str = "latest_ratings", compact_every: int = 8,
+                         max_files_per_trigger: int = 1) -> StreamingQuery:
     """Upsert the stream into a table of the current rating per (user, item).
 
     The state keeps the winning row per pair (latest time, NULL oldest, then
-    larger row_id); each micro-batch's changed pairs replace their rows in
-    the table, which is written as a new version.
+    larger row_id). Each micro-batch commits only its changed pairs, once per
+    batch id, so a batch costs work in proportion to its own size; every
+    ``compact_every`` batches the merged table is written as a new base
+    version. Read with :func:`read_latest_ratings`.
     """
-    key = F.struct(F.col("rated_at").isNotNull().alias("has_time"), "rated_at", "row_id", "rating")
-    agg = (usable(ratings_stream(spark, source_dir, max_files_per_trigger))
-           .groupBy("user_id", "item_id").agg(F.max(key).alias("_w")))
+    agg = _newest_per_pair(usable(ratings_stream(spark, source_dir, max_files_per_trigger)))
+    return _start(agg, "update", checkpoint,
+                  _updates_writer(store, table, ["user_id", "item_id"], compact_every))
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("user_id", "item_id", F.col("_w.row_id").alias("row_id"),
-                               F.col("_w.rating").alias("rating"), F.col("_w.rated_at").alias("rated_at"))
-        if store.exists(table):
-            kept = store.read(table).join(changed.select("user_id", "item_id"), ["user_id", "item_id"], "left_anti")
-            changed = kept.unionByName(changed)
-        store.overwrite(table, changed)
-    return _start(agg, "update", checkpoint, write)
+
+def read_latest_ratings(store: TableStore, table: str = "latest_ratings") -> DataFrame:
+    return read_updates(store, table, ["user_id", "item_id"]).select(
+        "user_id", "item_id", "row_id", "rating", "rated_at")
 
 
 def watermarked_counts_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
