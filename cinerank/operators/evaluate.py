@@ -52,12 +52,3 @@ def choose_best(errors: list[float | None]) -> int:
     if best is None:
         raise ValueError("no candidate model has a finite error")
     return best
-
-
-def mean_predictor_rmse(train: DataFrame, rows: DataFrame) -> DataFrame:
-    """One row: the training mean, the RMSE of predicting it for every row, and n."""
-    mean = train.agg(F.avg("rating").alias("mean_train"))
-    return (rows.crossJoin(mean)
-            .groupBy("mean_train")
-            .agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.col("mean_train"), 2))).alias("rmse"),
-                 F.count(F.lit(1)).alias("n")))
