@@ -12,6 +12,7 @@ otherwise.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -65,15 +66,21 @@ def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_
     labelled = with_split(project_ratings(usable(ratings)), split_seed).persist(StorageLevel.MEMORY_AND_DISK)
     parts = {name: labelled.where(F.col("split") == name).drop("split")
              for name in ("train", "validation", "test")}
+    def fit_and_score(rank: int):
+        model = fit_als(parts["train"], rank=rank, max_iter=max_iter, reg_param=reg_param, seed=seed)
+        report = evaluate.rmse_report(parts["validation"], model).first()
+        log.info("rank %s validation RMSE %s", rank, report["rmse"])
+        return model, {"rank": rank, "validation_rmse": report["rmse"],
+                       "validation_scored": report["n_scored"], "validation_dropped": report["n_dropped"]}
+
     try:
-        metrics, models = [], []
-        for rank in ranks:
-            model = fit_als(parts["train"], rank=rank, max_iter=max_iter, reg_param=reg_param, seed=seed)
-            report = evaluate.rmse_report(parts["validation"], model).first()
-            metrics.append({"rank": rank, "validation_rmse": report["rmse"],
-                            "validation_scored": report["n_scored"], "validation_dropped": report["n_dropped"]})
-            models.append(model)
-            log.info("rank %s validation RMSE %s", rank, report["rmse"])
+        labelled.count()
+        # The fits are independent Spark jobs with fixed seeds; running them from
+        # separate threads lets the scheduler overlap them without changing results.
+        with ThreadPoolExecutor(max_workers=len(ranks)) as pool:
+            results = list(pool.map(fit_and_score, ranks))
+        models = [m for m, _ in results]
+        metrics = [r for _, r in results]
         best = evaluate.choose_best([m["validation_rmse"] for m in metrics])
         test = evaluate.rmse_report(parts["test"], models[best]).first().asDict()
     finally:
