@@ -25,7 +25,9 @@ def approx_distinct_raters_per_item(ratings: DataFrame, lg_k: int = 12) -> DataF
 
 def approx_distinct_pairs(ratings: DataFrame, lg_k: int = 16) -> DataFrame:
     """Estimated distinct (user, item) pairs (relative standard error about 0.4% at lg_k 16)."""
-    pair = F.concat_ws(":", F.col("user_id").cast("string"), F.col("item_id").cast("string"))
+    # A 64-bit hash of the pair: far cheaper than building a string per row, and
+    # collisions among 2^64 values are negligible next to the sketch's own error.
+    pair = F.xxhash64("user_id", "item_id")
     return usable(ratings).agg(F.hll_sketch_estimate(F.hll_sketch_agg(pair, lg_k)).cast("bigint").alias("est_pairs"))
 
 
