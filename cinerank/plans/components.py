@@ -18,7 +18,7 @@ from cinerank.operators.ratings import split_part, usable
 from cinerank.operators.recommend import top_k_unrated
 from cinerank.operators.stats import item_rating_counts as counts_per_item
 from cinerank.operators.stats import supported_items
-from cinerank.plans.inputs import USABLE_SQL, tables
+from cinerank.plans.inputs import DEFAULT_NEWCOMER_SQL, USABLE_SQL, default_newcomer, tables
 from cinerank.plans.scoring import ITEM_FACTORS_SQL, USER_FACTORS_SQL
 from cinerank.plans.training import chosen_model
 from cinerank.sources.tables import RATINGS_SCHEMA, job_store
@@ -188,3 +188,17 @@ def top_k_predictions(spark: SparkSession, tables_dir: str, k: int = 5, min_supp
     support = supported_items(ratings, movies, min_support)
     rated = usable(ratings).select("user_id", "item_id")
     return top_k_unrated(model, support, rated, k, users=requests.select(F.col("user_id").cast("bigint")))
+
+
+INLINE_RATINGS_SQL = f"""
+SELECT user_id, item_id, CAST(rating AS DOUBLE) AS rating FROM newcomer_ratings
+WHERE user_id = {DEFAULT_NEWCOMER_SQL}
+"""
+
+
+def inline_ratings(spark: SparkSession, tables_dir: str, user_id: int | None = None) -> DataFrame:
+    """One new user's starter ratings as training triples, ratings widened to double."""
+    ratings, newcomers = tables(spark, tables_dir, "ratings", "newcomer_ratings")
+    u = user_id if user_id is not None else default_newcomer(ratings, newcomers)
+    return newcomers.where(F.col("user_id") == F.lit(u)).select(
+        "user_id", "item_id", F.col("rating").cast("double").alias("rating"))

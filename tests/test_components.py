@@ -19,6 +19,7 @@ CASES = [
     (c.preview_rows, c.PREVIEW_ROWS_SQL),
     (c.join_titles, c.JOIN_TITLES_SQL),
     (c.join_rating_counts, c.JOIN_RATING_COUNTS_SQL),
+    (c.inline_ratings, c.INLINE_RATINGS_SQL),
 ]
 
 
