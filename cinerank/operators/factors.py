@@ -68,7 +68,7 @@ def predict_pairs(pairs: DataFrame, model: FactorModel, user_col: str = "user_id
     u = model.users.select(F.col("id").alias(user_col), F.col("features").alias("_uf"))
     i = model.items.select(F.col("id").alias(item_col), F.col("features").alias("_if"))
     return (pairs.join(u, user_col).join(i, item_col)
-            .withColumn("prediction", dot(F.col("_uf"), F.col("_if")))
+            .withColumn("prediction", dot(F.col("_uf"), F.col("_if"), model.rank))
             .drop("_uf", "_if"))
 
 
@@ -78,7 +78,7 @@ def predict_pairs_left(rows: DataFrame, model: FactorModel) -> DataFrame:
     i = model.items.select(F.col("id").alias("item_id"), F.col("features").alias("_if"))
     return (rows.join(u, "user_id", "left").join(i, "item_id", "left")
             .withColumn("prediction", F.when(F.col("_uf").isNotNull() & F.col("_if").isNotNull(),
-                                             dot(F.col("_uf"), F.col("_if"))))
+                                             dot(F.col("_uf"), F.col("_if"), model.rank)))
             .drop("_uf", "_if"))
 
 
