@@ -27,10 +27,27 @@ def ratings_stream(spark: SparkSession, source_dir: str, max_files_per_trigger:
             .parquet(source_dir))
 
 
-def _start(df: DataFrame, mode: str, checkpoint: str, write) -> StreamingQuery:
-    return (df.writeStream.outputMode(mode).foreachBatch(write)
-            .option("checkpointLocation", checkpoint)
-            .trigger(availableNow=True).start())
+def start_available_now(writer, checkpoint: str, state_partitions: int | None = None) -> StreamingQuery:
+    """Start ``writer`` (a DataStreamWriter) on what has arrived, then stop.
+
+    ``state_partitions`` sets how many state-store partitions a stateful query
+    gets the first time it starts with ``checkpoint`` (later restarts keep the
+    number recorded there). The session setting is restored right after.
+    """
+    writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+    if state_partitions is None:
+        return writer.start()
+    spark = SparkSession.getActiveSession()
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+
+
+def _start(df: DataFrame, mode: str, checkpoint: str, write, state_partitions: int | None = None) -> StreamingQuery:
+    return start_available_now(df.writeStream.outputMode(mode).foreachBatch(write), checkpoint, state_partitions)
 
 
 def read_updates(store: TableStore, table: str, keys: list[str]) -> DataFrame:
@@ -68,7 +85,8 @@ def _updates_writer(store: TableStore, table: str, keys: list[str], compact_ever
 
 def item_stats_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
                       table: str = "item_stats", compact_every: int = 8,
-                      max_files_per_trigger: int = 1) -> StreamingQuery:
+                      max_files_per_trigger: int = 1,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Per-item usable rating count and mean, kept current as files arrive.
 
     State is one (count, sum) per item in the checkpointed state store. Each
@@ -77,7 +95,8 @@ def item_stats_stream(spark: SparkSession, source_dir: str, store: TableStore, c
     """
     agg = (usable(ratings_stream(spark, source_dir, max_files_per_trigger)).groupBy("item_id")
            .agg(F.count(F.lit(1)).alias("n_ratings"), F.sum("rating").alias("sum_rating")))
-    return _start(agg, "update", checkpoint, _updates_writer(store, table, ["item_id"], compact_every))
+    return _start(agg, "update", checkpoint, _updates_writer(store, table, ["item_id"], compact_every),
+                  state_partitions)
 
 
 def read_item_stats(store: TableStore, table: str = "item_stats") -> DataFrame:
@@ -87,7 +106,8 @@ def read_item_stats(store: TableStore, table: str = "item_stats") -> DataFrame:
 
 def hourly_item_counts_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
                               table: str = "hourly_item_counts", compact_every: int = 8,
-                              max_files_per_trigger: int = 1) -> StreamingQuery:
+                              max_files_per_trigger: int = 1,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Usable ratings per item per UTC hour; late rows still count in their own hour.
 
     Without a watermark every (item, hour) stays in state, which is what
@@ -98,7 +118,7 @@ def hourly_item_counts_stream(spark: SparkSession, source_dir: str, store: Table
     agg = (rows.groupBy("item_id", utc_hour_start(F.col("rated_at")).alias("hour_start"))
            .agg(F.count(F.lit(1)).alias("n_ratings")))
     return _start(agg, "update", checkpoint,
-                  _updates_writer(store, table, ["item_id", "hour_start"], compact_every))
+                  _updates_writer(store, table, ["item_id", "hour_start"], compact_every), state_partitions)
 
 
 def _newest_per_pair(rows: DataFrame) -> DataFrame:
@@ -110,7 +130,8 @@ def _newest_per_pair(rows: DataFrame) -> DataFrame:
 
 def latest_rating_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
                          table: str = "latest_ratings", compact_every: int = 8,
-                         max_files_per_trigger: int = 1) -> StreamingQuery:
+                         max_files_per_trigger: int = 1,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Upsert the stream into a table of the current rating per (user, item).
 
     The state keeps the winning row per pair (latest time, NULL oldest, then
@@ -121,7 +142,7 @@ def latest_rating_stream(spark: SparkSession, source_dir: str, store: TableStore
     """
     agg = _newest_per_pair(usable(ratings_stream(spark, source_dir, max_files_per_trigger)))
     return _start(agg, "update", checkpoint,
-                  _updates_writer(store, table, ["user_id", "item_id"], compact_every))
+                  _updates_writer(store, table, ["user_id", "item_id"], compact_every), state_partitions)
 
 
 def read_latest_ratings(store: TableStore, table: str = "latest_ratings") -> DataFrame:
@@ -131,7 +152,8 @@ def read_latest_ratings(store: TableStore, table: str = "latest_ratings") -> Dat
 
 def watermarked_counts_stream(spark: SparkSession, source_dir: str, store: TableStore, checkpoint: str,
                               table: str = "hourly_counts_closed", delay: str = "2 hours",
-                              max_files_per_trigger: int = 1) -> StreamingQuery:
+                              max_files_per_trigger: int = 1,
+        state_partitions: int | None = None) -> StreamingQuery:
     """Hourly per-item counts that are emitted once the watermark passes the hour.
 
     Rows older than the watermark (newest time seen minus ``delay``) are
@@ -146,4 +168,4 @@ def watermarked_counts_stream(spark: SparkSession, source_dir: str, store: Table
 
     def write(batch: DataFrame, batch_id: int) -> None:
         store.commit_batch(table, batch_id, batch)
-    return _start(agg, "append", checkpoint, write)
+    return _start(agg, "append", checkpoint, write, state_partitions)
