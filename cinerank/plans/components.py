@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import evaluate
-from cinerank.operators.factors import predict_pairs, stand_in_model
+from cinerank.operators.factors import predict_pairs as score_pairs
+from cinerank.operators.factors import stand_in_model
 from cinerank.operators.ratings import project_ratings as triples
 from cinerank.operators.ratings import split_part, usable
 from cinerank.operators.recommend import top_k_unrated
@@ -127,7 +128,7 @@ JOIN_TITLES_SQL = f"{_STAND_IN_PAIRS_SQL} SELECT user_id, item_id, prediction, t
 def _stand_in_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     ratings, movies = tables(spark, tables_dir, "ratings", "movies")
     pairs = usable(ratings).select("user_id", "item_id").distinct()
-    return predict_pairs(pairs, stand_in_model(ratings, movies)).select("user_id", "item_id", "prediction")
+    return score_pairs(pairs, stand_in_model(ratings, movies)).select("user_id", "item_id", "prediction")
 
 
 def join_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -177,7 +178,7 @@ def predict_pairs_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     (ratings,) = tables(spark, tables_dir, "ratings")
     model = chosen_model(spark, tables_dir).model
     pairs = usable(ratings).select("user_id", "item_id").distinct()
-    return predict_pairs(pairs, model).select("user_id", "item_id", "prediction")
+    return score_pairs(pairs, model).select("user_id", "item_id", "prediction")
 
 
 def top_k_predictions(spark: SparkSession, tables_dir: str, k: int = 5, min_support: int = 25) -> DataFrame:
