@@ -11,6 +11,7 @@ otherwise.
 
 from __future__ import annotations
 
+import hashlib
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -24,7 +25,8 @@ from cinerank.operators.als import DEFAULT_MAX_ITER, DEFAULT_REG_PARAM, DEFAULT_
 from cinerank.operators.factors import FactorModel, predict_pairs, predict_pairs_left
 from cinerank.operators.ratings import distinct_ids, project_ratings, usable, with_split
 from cinerank.plans.inputs import default_newcomer, has_ratings, tables
-from cinerank.sources.tables import TableStore, job_store
+from cinerank.sources import fs
+from cinerank.sources.tables import TableStore, job_store, table_path
 
 log = logging.getLogger(__name__)
 
@@ -47,12 +49,25 @@ class Selection:
 
 
 def ratings_fingerprint(ratings: DataFrame) -> str:
-    """Row count and an order-free content checksum of the ratings."""
+    """Row count and an order-free content checksum of the ratings (one full scan)."""
     h = F.pmod(F.xxhash64(*ratings.columns), F.lit(2147483647))
     row = ratings.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).first()
     return f"{row['n']}:{row['s']}"
 
 
+def table_fingerprint(spark: SparkSession, tables_dir: str, name: str = "ratings") -> str:
+    """Fingerprint of a stored table from its file listing: paths, sizes and modification times.
+
+    Costs one listing instead of a scan, and changes whenever any file of the
+    table is added, removed or rewritten.
+    """
+    files = fs.list_files(spark, table_path(tables_dir, name))
+    if not files:
+        (table,) = tables(spark, tables_dir, name)
+        return ratings_fingerprint(table)
+    return "files:" + hashlib.md5(repr(files).encode("utf-8")).hexdigest()
+
+
 def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_SEED,
                  split_seed: int = 0, reg_param: float = DEFAULT_REG_PARAM,
                  max_iter: int = DEFAULT_MAX_ITER) -> Selection:
@@ -115,7 +130,7 @@ def chosen_model(spark: SparkSession, tables_dir: str) -> Selection:
     """The chosen model for these ratings: saved factors if current, else a new selection."""
     (ratings,) = tables(spark, tables_dir, "ratings")
     store = job_store(spark, tables_dir)
-    fingerprint = ratings_fingerprint(ratings)
+    fingerprint = table_fingerprint(spark, tables_dir)
     saved = load_selection(store, fingerprint)
     if saved is not None:
         return saved
@@ -133,7 +148,7 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     (ratings,) = tables(spark, tables_dir, "ratings")
     selection = select_model(ratings)
-    save_selection(job_store(spark, tables_dir), selection, ratings_fingerprint(ratings))
+    save_selection(job_store(spark, tables_dir), selection, table_fingerprint(spark, tables_dir))
     rows = [(m["rank"], m["validation_rmse"], m["validation_scored"], m["validation_dropped"],
              i == selection.best, selection.test["rmse"] if i == selection.best else None)
             for i, m in enumerate(selection.metrics)]
