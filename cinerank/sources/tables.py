@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import json
 import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +137,6 @@ class TableStore:
         """
         if self._committed_attempt(name, batch_id) is not None:
             return False
-        import uuid
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}/batches/{batch_id:012d}/{uuid.uuid4().hex}")
         return True
 
