@@ -20,12 +20,33 @@ DEFAULT_REG_PARAM = 0.01
 DEFAULT_SEED = 0
 
 
-# An id with more usable ratings than this switches the fit to partial sums per task.
-HOT_ID_ROWS = 20_000_000
+# Bytes one rating takes in Spark ML's rating blocks (ids, value, index), and the
+# share of an executor's memory one id's ratings may take before the fit switches
+# to partial sums per task.
+BYTES_PER_RATING = 24
+HOT_ID_MEMORY_SHARE = 0.25
 
 
-def has_hot_id(data: DataFrame, limit: int = HOT_ID_ROWS) -> bool:
-    """Whether any user or item has more than ``limit`` rows (checked only on large inputs)."""
+def _memory_bytes(text: str) -> int:
+    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
+    text = text.strip().lower().rstrip("b")
+    if text and text[-1] in units:
+        return int(float(text[:-1]) * units[text[-1]])
+    return int(float(text) * (1 << 20))  # a bare number means MiB, as in Spark's settings
+
+
+def hot_id_limit(spark) -> int:
+    """Most ratings one id may have before one task would hold too large a share of memory."""
+    memory = spark.conf.get("spark.executor.memory", None) or spark.conf.get("spark.driver.memory", "1g")
+    return int(_memory_bytes(memory) * HOT_ID_MEMORY_SHARE / BYTES_PER_RATING)
+
+
+def has_hot_id(data: DataFrame, limit: int | None = None) -> bool:
+    """Whether any user or item has more than ``limit`` rows (checked only on large inputs).
+
+    ``limit`` defaults to :func:`hot_id_limit` for the session.
+    """
+    limit = limit if limit is not None else hot_id_limit(data.sparkSession)
     if data.count() <= limit:
         return False
     for col in ("user_id", "item_id"):
@@ -51,7 +72,7 @@ def fit_als(ratings: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAUL
     :func:`cinerank.operators.als_partial.fit_als_partial`, which sums each
     id's normal equations from per-task partials and so stays balanced when
     one user or item holds a large share of all ratings. 'auto' picks
-    'partial' only when some id has more than ``HOT_ID_ROWS`` rows.
+    'partial' only when some id has more rows than :func:`hot_id_limit`.
     """
     if method == "auto":
         method = "partial" if has_hot_id(ratings) else "blocks"
