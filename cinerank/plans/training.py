@@ -25,7 +25,6 @@ from cinerank.operators.als import DEFAULT_MAX_ITER, DEFAULT_REG_PARAM, DEFAULT_
 from cinerank.operators.factors import FactorModel, predict_pairs, predict_pairs_left
 from cinerank.operators.ratings import distinct_ids, project_ratings, usable, with_split
 from cinerank.plans.inputs import default_newcomer, has_ratings, tables
-from cinerank.sources import fs
 from cinerank.sources.tables import TableStore, job_store, table_path
 
 log = logging.getLogger(__name__)
@@ -56,16 +55,14 @@ def ratings_fingerprint(ratings: DataFrame) -> str:
 
 
 def table_fingerprint(spark: SparkSession, tables_dir: str, name: str = "ratings") -> str:
-    """Fingerprint of a stored table from its file listing: paths, sizes and modification times.
+    """Fingerprint of a stored table from the names of its data files.
 
-    Costs one listing instead of a scan, and changes whenever any file of the
-    table is added, removed or rewritten.
+    Spark lists the files in the JVM (in parallel for many folders); no data
+    is read. Spark-written Parquet files carry a unique id per write in their
+    names, so adding, removing or rewriting files changes the fingerprint.
     """
-    files = fs.list_files(spark, table_path(tables_dir, name))
-    if not files:
-        (table,) = tables(spark, tables_dir, name)
-        return ratings_fingerprint(table)
-    return "files:" + hashlib.md5(repr(files).encode("utf-8")).hexdigest()
+    files = sorted(spark.read.parquet(table_path(tables_dir, name)).inputFiles())
+    return "files:" + hashlib.md5("\n".join(files).encode("utf-8")).hexdigest()
 
 
 def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_SEED,
