@@ -9,11 +9,11 @@ factors held fixed:
 2. in every task, rows sorted by the id being solved are reduced to one
    partial row per id: Σ y yᵀ, Σ r y and the count (``mapInPandas``, O(1)
    state per task);
-3. partials are summed per id with ordinary grouped aggregation (partial
-   aggregation first), so an id holding a third of all ratings costs one
-   partial row per task, never a third of the data in one task;
-4. each id's r×r system (Σ y yᵀ + λ n I) x = Σ r y is solved in a vectorized
-   pandas UDF.
+3. partials are hash-partitioned by id and sorted, so an id holding a third
+   of all ratings brings at most one partial row per task to its reducer,
+   never a third of the data;
+4. the reducer sums each id's partials and solves its r×r system
+   (Σ y yᵀ + λ n I) x = Σ r y in the same pass.
 
 Factor tables are checkpointed after every half-iteration, which bounds
 lineage and lets a lost executor cost one half-iteration at most. Users are
@@ -84,17 +84,45 @@ def _partial_sums(rank: int):
     return reduce_batches
 
 
-def _solver(rank: int, reg_param: float):
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def solve(sums: pd.Series) -> pd.Series:
+_SOLVED_SCHEMA = T.StructType([
+    T.StructField("id", T.LongType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+])
+
+
+def _sum_and_solve(rank: int, reg_param: float):
+    """Reducer: partial rows sorted by key -> one solved factor vector per key."""
+    width = rank * rank + rank + 1
+
+    def solve_runs(keys: np.ndarray, sums: np.ndarray) -> pd.DataFrame:
         out = []
         for g in sums:
-            g = np.asarray(g, dtype=np.float64)
-            n = g[-1]
-            a = g[:rank * rank].reshape(rank, rank) + reg_param * n * np.eye(rank)
-            out.append(np.linalg.solve(a, g[rank * rank:rank * rank + rank]).tolist())
-        return pd.Series(out)
-    return solve
+            a = g[:rank * rank].reshape(rank, rank) + reg_param * g[-1] * np.eye(rank)
+            out.append(np.linalg.solve(a, g[rank * rank:rank * rank + rank]))
+        return pd.DataFrame({"id": keys, "features": out})
+
+    def reduce_batches(batches):
+        carry_key, carry = None, None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            keys = pdf["key"].to_numpy()
+            g = np.stack(pdf["g"].to_numpy()).reshape(len(keys), width)
+            starts = np.r_[0, np.flatnonzero(keys[1:] != keys[:-1]) + 1]
+            sums = np.add.reduceat(g, starts, axis=0)
+            run_keys = keys[starts]
+            if carry_key is not None:
+                if run_keys[0] == carry_key:
+                    sums[0] += carry
+                else:
+                    yield solve_runs(np.array([carry_key]), carry[None, :])
+            carry_key, carry = run_keys[-1], sums[-1]
+            if len(run_keys) > 1:
+                yield solve_runs(run_keys[:-1], sums[:-1])
+        if carry_key is not None:
+            yield solve_runs(np.array([carry_key]), carry[None, :])
+
+    return reduce_batches
 
 
 def _solve_side(ratings: DataFrame, fixed: DataFrame, key_col: str, other_col: str, n_fixed: int,
@@ -107,11 +135,9 @@ def _solve_side(ratings: DataFrame, fixed: DataFrame, key_col: str, other_col: s
               .select(F.col(key_col).alias("key"), "rating", *[F.col("y")[j].alias(f"y{j}") for j in range(rank)])
               .sortWithinPartitions("key"))
     partials = joined.mapInPandas(_partial_sums(rank), _PARTIAL_SCHEMA)
-    summed = (partials.select("key", F.posexplode("g").alias("pos", "v"))
-              .groupBy("key", "pos").agg(F.sum("v").alias("v"))
-              .groupBy("key").agg(F.sort_array(F.collect_list(F.struct("pos", "v"))).alias("_s"))
-              .select("key", F.transform("_s", lambda s: s["v"]).alias("g")))
-    solved = summed.select(F.col("key").alias("id"), _solver(rank, reg_param)(F.col("g")).alias("features"))
+    # At most one partial per task and key reaches the reducer of that key.
+    solved = (partials.repartition("key").sortWithinPartitions("key")
+              .mapInPandas(_sum_and_solve(rank, reg_param), _SOLVED_SCHEMA))
     return cut_lineage(solved)
 
 

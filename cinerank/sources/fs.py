@@ -56,15 +56,3 @@ def mkdirs(spark: SparkSession, path: str) -> None:
     fs, hpath = _fs_and_path(spark, path)
     fs.mkdirs(hpath)
 
-
-def list_files(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
-    """(path, length, modification time) of every file under ``path``, recursively."""
-    fs_obj, hpath = _fs_and_path(spark, path)
-    if not fs_obj.exists(hpath):
-        return []
-    out = []
-    it = fs_obj.listFiles(hpath, True)
-    while it.hasNext():
-        status = it.next()
-        out.append((str(status.getPath().toString()), int(status.getLen()), int(status.getModificationTime())))
-    return sorted(out)
