@@ -33,10 +33,10 @@ def ingest_rating_files_stream(spark: SparkSession, landing_dir: str, store: Tab
                                table: str = "ratings_ingested", quarantine: str = "ratings_ingest_quarantine",
                                max_files_per_trigger: int = 1) -> StreamingQuery:
     """Load rating files as they land, resuming from ``checkpoint`` after a stop."""
-    base = qualified(spark, landing_dir)
+    read_base, base = qualified(spark, landing_dir)
     lines = (spark.readStream.format("text").option("lineSep", "\n")
              .option("maxFilesPerTrigger", max_files_per_trigger)
-             .load(f"{base}/*/ratings*.csv")
+             .load(f"{read_base}/*/ratings*.csv")
              .select(F.col("value").alias("line"),
                      F.col("_metadata.file_path").alias("_path"),
                      F.col("_metadata.file_block_start").alias("_block")))
