@@ -15,18 +15,24 @@ import argparse
 import inspect
 import sys
 
+from pyspark.sql import DataFrame
+
 from cinerank.plans import components, recommend, reports, scoring, tags, training
 
 
 def available_jobs() -> dict:
-    """Public functions of the job modules whose first two parameters are (spark, tables_dir)."""
+    """Public functions of the job modules that take (spark, tables_dir), with every other
+    parameter optional, and return a DataFrame."""
     jobs = {}
     for module in (reports, tags, scoring, components, training, recommend):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "tables_dir"]:
+            sig = inspect.signature(fn)
+            params = list(sig.parameters.values())
+            if ([p.name for p in params[:2]] == ["spark", "tables_dir"]
+                    and all(p.default is not p.empty for p in params[2:])
+                    and sig.return_annotation in ("DataFrame", DataFrame)):
                 jobs[name] = fn
     return jobs
 
