@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.packing import pack_documents
+from cinerank.llm.repeated_passages import remove_repeated_passages
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import tokenizer_path
 from cinerank.session import scratch_dir
@@ -49,3 +50,12 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """All documents with the group they belong to at 90 % similarity of three-word shingles."""
     docs = read_table(spark, tables_dir, "documents")
     return near_duplicate_groups(docs, n=3, percent=90).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the 400-byte strings that occur more than once; one row per document."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda total, x: total + x["end"] - x["begin"])
+    return remove_repeated_passages(docs).select(
+        "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"))

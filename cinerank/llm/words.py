@@ -121,6 +121,21 @@ def byte_codes(fold_case: bool = True) -> np.ndarray:
     return codes
 
 
+def gram_hashes(data: np.ndarray, n: int) -> np.ndarray:
+    """64-bit hash of the ``n`` bytes from each place on, as long as they fit."""
+    codes = byte_codes(fold_case=False)
+    out = np.empty(max(0, len(data) - n + 1), np.uint64)
+    chunk = max(_CHUNK, 4 * n)
+    powers, inverse = _cached_powers(chunk + n)
+    for lo in range(0, len(out), chunk):
+        part = data[lo:lo + chunk + n - 1]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(codes[part] * powers[:len(part)], out=sums[1:])
+        k = len(part) - n + 1
+        out[lo:lo + k] = mix((sums[n:] - sums[:k]) * inverse[:k])
+    return out
+
+
 def find_runs(data: np.ndarray, offsets: np.ndarray, keep: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of the runs of kept bytes; a run ends where its text ends."""
     inside = keep[data]
