@@ -15,6 +15,7 @@ from cinerank.llm.packing import pack_documents
 from cinerank.llm.repeated_passages import remove_repeated_passages
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import tokenizer_path
+from cinerank.llm.toxicity import score_toxicity, train_toxicity
 from cinerank.session import scratch_dir
 
 
@@ -59,3 +60,17 @@ def repeated_passage_removal(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_repeated_passages(docs).select(
         "doc_id", "n_bytes", size.alias("n_removed"), F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def _fold(n: int):
+    """A document's fold among ``n``, from the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string")) % n
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents scored for toxicity, by a model that never saw a fifth of the labels."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_toxicity(docs, read_table(spark, tables_dir, "labels").where(_fold(5) != 0))
+    score = F.col("toxicity")
+    return score_toxicity(docs, model).select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
+                                              score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
