@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.packing import pack_documents
+from cinerank.llm.quality import score_quality, train_quality
 from cinerank.llm.repeated_passages import remove_repeated_passages
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import tokenizer_path
@@ -74,3 +75,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     score = F.col("toxicity")
     return score_toxicity(docs, model).select("doc_id", F.coalesce(_fold(5) == 0, F.lit(False)).alias("held_out"),
                                               score.alias("score"), (score >= 0.5).cast("int").alias("predicted"))
+
+
+def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with their expected quality grade and the chance of the best grade."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = train_quality(docs, read_table(spark, tables_dir, "labels"))
+    return score_quality(docs, model).select("doc_id", "expected_grade", F.element_at("tail", -1).alias("best_grade_chance"))

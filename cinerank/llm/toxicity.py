@@ -22,12 +22,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.logistic import fit_logistic, fit_squared_hinge
 from cinerank.llm.words import NON_SPACE, Words, row_slices
-from cinerank.llm.workers import text_column
+from cinerank.llm.workers import labelled_sample, text_column
 from cinerank.session import cut_lineage
 
 SAMPLE_TEXTS = 8000  # labelled texts in the training sample, at most half of each class
@@ -132,16 +132,6 @@ class ToxicityModel:
         return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
 
 
-def _sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """Texts with a toxic label of 0 or 1, at most ``limit`` / 2 of each; ``half`` tells what each is for."""
-    by_class = Window.partitionBy("toxic").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where("toxic in (0, 1)").select("doc_id", "toxic").distinct()
-    chosen = chosen.withColumn("n", F.row_number().over(by_class)).where(F.col("n") <= limit // 2).drop("n")
-    texts = docs.select("doc_id", text_column(docs).alias("text"))
-    # The sample is at most ``limit`` short rows.
-    return texts.join(F.broadcast(chosen), "doc_id").withColumn("half", F.pmod(F.xxhash64("text"), F.lit(2)))
-
-
 def _term_counts(sample: DataFrame) -> DataFrame:
     """Terms (as bytes of letter codes), the numbers of toxic and clean texts that hold them, and the toxic texts."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -233,7 +223,9 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPL
 
     Without texts of both classes, all texts score the share of toxic ones, or 0.
     """
-    sample = _sample(docs, labels, sample_texts)
+    # ``half`` tells what a text is for: example terms, or the weights of a text's figures.
+    sample = labelled_sample(docs, labels, "toxic", [0, 1], sample_texts).withColumn(
+        "half", F.pmod(F.xxhash64("text"), F.lit(2)))
     counts = cut_lineage(_term_counts(sample.where("half = 0")))
     marked = counts.where("toxic > 1 and clean = 0").orderBy(F.desc("toxic"), "term").limit(SAMPLE_TERMS)
     bad = _accounting_terms(marked.toPandas())

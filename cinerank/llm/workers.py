@@ -7,8 +7,7 @@ import sys
 import types
 from collections.abc import Callable
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.tokens import UnitEncoder
@@ -33,8 +32,13 @@ def text_column(docs: DataFrame, text: str = "text") -> Column:
     return F.coalesce(docs[text].cast("string"), F.lit(""))
 
 
-def record_batch(schema: pa.Schema, **columns) -> pa.RecordBatch:
-    """A batch with these columns, converted to the schema's types and order."""
-    return pa.RecordBatch.from_arrays(
-        [c if isinstance(c := columns[f.name], pa.Array) and c.type == f.type else
-         c.cast(f.type) if isinstance(c, pa.Array) else pa.array(c, f.type) for f in schema], schema=schema)
+def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, values: list[int], limit: int) -> DataFrame:
+    """doc_id, text and label of at most ``limit`` labelled rows, as many for each value of the label.
+
+    Which rows are taken depends on their doc_id alone. Other labels are ignored.
+    """
+    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = labels.where(F.col(label).isin(values)).select("doc_id", F.col(label).cast("int").alias(label)).distinct()
+    chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= limit // len(values)).drop("n")
+    texts = docs.select("doc_id", text_column(docs).alias("text"))
+    return texts.join(F.broadcast(chosen), "doc_id")  # at most ``limit`` pairs of numbers
