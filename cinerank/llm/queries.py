@@ -14,6 +14,7 @@ from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.packing import pack_documents
 from cinerank.llm.quality import score_quality, train_quality
 from cinerank.llm.repeated_passages import remove_repeated_passages
+from cinerank.llm.site_templates import extract_main_text
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import tokenizer_path
 from cinerank.llm.toxicity import score_toxicity, train_toxicity
@@ -82,3 +83,9 @@ def quality_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     model = train_quality(docs, read_table(spark, tables_dir, "labels"))
     return score_quality(docs, model).select("doc_id", "expected_grade", F.element_at("tail", -1).alias("best_grade_chance"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all web pages."""
+    texts = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
