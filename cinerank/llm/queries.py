@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinerank.llm.near_duplicates import near_duplicate_groups
+from cinerank.llm.neighbours import nearest_neighbours
 from cinerank.llm.packing import pack_documents
 from cinerank.llm.quality import score_quality, train_quality
 from cinerank.llm.repeated_passages import remove_repeated_passages
@@ -89,3 +90,8 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The main text of all web pages."""
     texts = extract_main_text(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
     return texts.select("page_id", "url", "text", F.char_length("text").cast("bigint").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for every hundredth one."""
+    return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
