@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
+from cinerank.llm.katz import score_katz, train_katz
 from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.neighbours import nearest_neighbours
 from cinerank.llm.packing import pack_documents
@@ -95,3 +96,12 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten nearest of all embeddings for every hundredth one."""
     return nearest_neighbours(read_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents scored by a backoff model that never saw a seventh of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.coalesce(_fold(7) == 2, F.lit(False))
+    model = train_katz(docs.where(~held_out))
+    return score_katz(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
+                                          F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
