@@ -37,7 +37,7 @@ BLOCK_SETS = 512
 
 
 def _signatures(docs: DataFrame, n: int, bands: int) -> DataFrame:
-    """doc_id, n_shingles, set_id (null without words) and the set's band hashes."""
+    """doc_id, text_id, n_shingles, set_id (null without words) and the set's band hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch):
@@ -47,12 +47,12 @@ def _signatures(docs: DataFrame, n: int, bands: int) -> DataFrame:
                 found = min_hash_bands(hashes, offsets, bands, BAND_ROWS).view(np.int64).reshape(-1)
                 ends = np.concatenate([[0], np.cumsum((size > 0) * bands)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("doc_id"), pa.array(size), pa.array(ids, mask=size == 0),
+                    [rows.column("doc_id"), rows.column("text_id"), pa.array(size), pa.array(ids, mask=size == 0),
                      pa.ListArray.from_arrays(pa.array(ends), pa.array(found))],
-                    names=["doc_id", "n_shingles", "set_id", "bands"])
+                    names=["doc_id", "text_id", "n_shingles", "set_id", "bands"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.mapInArrow(run, f"doc_id {kind}, n_shingles bigint, set_id bigint, bands array<bigint>")
+    return docs.mapInArrow(run, f"doc_id {kind}, text_id bigint, n_shingles bigint, set_id bigint, bands array<bigint>")
 
 
 def _families(nodes: DataFrame) -> DataFrame:
@@ -161,16 +161,16 @@ def _shingle_sets(docs: DataFrame, n: int) -> DataFrame:
 
 def near_duplicate_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT,
                           miss_rate: float = MISS_RATE, block: int = BLOCK_SETS) -> DataFrame:
-    """doc_id, n_shingles, component_id and set_id of every document.
+    """doc_id, n_shingles, component_id, group_id and text_id (a hash of the text) of every document.
 
     Two documents are linked when the Jaccard similarity of their ``n``-word
     shingle sets is at least ``percent`` hundredths; ``component_id`` is the least
     doc_id reachable by links. ``docs`` has doc_id and text; other columns are
-    ignored. Null and empty texts have no shingles, no set_id and their own doc_id
+    ignored. Null and empty texts have no shingles, no group_id and their own doc_id
     as component. Repeated rows are copies of each other. A null doc_id names a
     component only if it has no other.
     """
-    docs = docs.select("doc_id", text_column(docs).alias("text"))
+    docs = docs.select("doc_id", text_column(docs).alias("text")).withColumn("text_id", F.xxhash64("text"))
     found = cut_lineage(_signatures(docs, n, bands_needed(percent / 100, BAND_ROWS, miss_rate)))
     nodes = found.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("least_doc"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands"))
@@ -183,6 +183,23 @@ def near_duplicate_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int
     rooted = nodes.select("set_id", "least_doc").join(components.withColumnRenamed("id", "set_id"), "set_id", "left")
     rooted = rooted.select("set_id", "least_doc", F.coalesce("component", "set_id").alias("root"))
     names = rooted.groupBy("root").agg(F.min("least_doc").alias("component_id"))
-    named = rooted.join(names, "root").select("set_id", "component_id")
+    named = rooted.join(names, "root").select("set_id", "component_id", F.col("root").alias("group_id"))
     return found.join(named, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "set_id")
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"), "group_id", "text_id")
+
+
+def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group: the one with the least doc_id.
+
+    All columns stay. Texts without words belong to no group and all stay; of
+    repeated rows one stays.
+    """
+    groups = cut_lineage(near_duplicate_groups(docs, n, percent).select("doc_id", "text_id", "group_id"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
+    chosen = groups.where("group_id is not null").groupBy("group_id").agg(first).select(
+        F.col("first.doc_id").alias("__doc"), F.col("first.text_id").alias("__text"))
+    keyed = docs.withColumn("__text_id", F.xxhash64(text_column(docs)))
+    same = keyed["doc_id"].eqNullSafe(F.col("__doc")) & (keyed["__text_id"] == F.col("__text"))
+    grouped = keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "__text_id"]).drop("__text_id")
+    wordless = docs.where(~F.coalesce(text_column(docs).rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
+    return grouped.unionByName(wordless)
