@@ -80,7 +80,7 @@ def _segments(texts: DataFrame, length: int, gram: int) -> DataFrame:
     return texts.mapInArrow(run, "id bigint, low bigint, high bigint, anchor bigint, segment bigint, twice boolean")
 
 
-def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
+def _cut_out(keyed: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
     """``wanted`` segments with their bytes, one row for each anchor and segment."""
     parts = wanted.groupBy("id").agg(F.collect_list(F.struct("low", "high", "anchor", "segment", "alone", "many")).alias("parts"))
 
@@ -96,10 +96,11 @@ def _cut_out(texts: DataFrame, wanted: DataFrame, length: int) -> DataFrame:
                 cut = [raw[a:b] for a, b in zip((begin + low).tolist(), (begin + high + length - 1).tolist())]
                 names = ["low", "anchor", "segment", "alone", "many"]
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id").take(pa.array(row)), *(fields.field(x) for x in names), pa.array(cut, pa.binary())],
+                    [rows.column("__text_id").take(pa.array(row)), *(fields.field(x) for x in names), pa.array(cut, pa.binary())],
                     names=["id", *names, "bytes"])
 
-    found = texts.join(parts, "id").select("id", "text", "parts").mapInArrow(
+    # All columns are kept, so that this join and the last one share one shuffle of the texts.
+    found = keyed.join(parts.withColumnRenamed("id", "__text_id"), "__text_id").mapInArrow(
         run, "id bigint, low bigint, anchor bigint, segment bigint, alone boolean, many boolean, bytes binary")
     return found.dropDuplicates(["anchor", "segment"])
 
@@ -143,9 +144,10 @@ def _count(segments: DataFrame, length: int) -> DataFrame:
     return strings.join(repeated, "string", "left_semi").select("id", "begin", (F.col("begin") + length).alias("end"))
 
 
-def _repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
+def _repeated_spans(keyed: DataFrame, length: int, gram: int) -> DataFrame:
     """id, begin and end of repeated strings; spans of one text may overlap and recur."""
-    segments = cut_lineage(_segments(texts, length, gram))
+    texts = keyed.select(F.col("__text_id").alias("id"), text_column(keyed).alias("text"))
+    segments = cut_lineage(_segments(texts.where(F.octet_length("text") >= length), length, gram))
     kinds = segments.groupBy("anchor", "segment").agg(
         F.count("id").alias("n"), F.max("twice").alias("twice"), F.min(F.struct("id", "low", "high")).alias("at"))
     kinds = cut_lineage(kinds)
@@ -155,7 +157,7 @@ def _repeated_spans(texts: DataFrame, length: int, gram: int) -> DataFrame:
     wanted = kinds.join(open_anchors, "anchor").select(
         "at.*", "anchor", "segment", (F.col("n") == 1).alias("alone"), (F.col("kinds") > ANCHOR_SEGMENTS).alias("many"))
     wanted = cut_lineage(wanted)
-    cut = cut_lineage(_cut_out(texts, wanted, length))
+    cut = _cut_out(keyed, wanted, length)
     buckets = max(1, wanted.where("not many").count() // BUCKET_SEGMENTS)
     few = cut.where("not many").withColumn("bucket", F.pmod(F.xxhash64("anchor"), F.lit(buckets)))
     spans = whole.select("id", F.col("low").alias("begin"), (F.col("high") + length - 1).alias("end"))
@@ -171,10 +173,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = LENGTH, gram: int =
     but for any named like the new ones. A null text counts as empty, repeated rows
     repeat each other, an empty table gives no rows.
     """
-    docs = docs.drop("n_bytes", "removed", "kept", "__text_id", "__spans")
+    docs = docs.drop("n_bytes", "removed", "kept", "__text_id", "__spans", "parts")
     keyed = docs.withColumn("__text_id", F.xxhash64(text_column(docs)))
-    texts = docs.select(F.xxhash64(text_column(docs)).alias("id"), text_column(docs).alias("text"))
-    spans = _repeated_spans(texts.where(F.octet_length("text") >= length), length, gram).distinct()
+    spans = _repeated_spans(keyed, length, gram).distinct()
     spans = spans.groupBy("id").agg(F.collect_list(F.struct("begin", "end")).alias("__spans"))
     joined = keyed.join(spans.withColumnRenamed("id", "__text_id"), "__text_id", "left").drop("__text_id")
 
