@@ -19,76 +19,30 @@ DEFAULT_MAX_ITER = 10
 DEFAULT_REG_PARAM = 0.01
 DEFAULT_SEED = 0
 
-
-# Bytes one rating takes in Spark ML's rating blocks (ids, value, index), and the
-# share of an executor's memory one id's ratings may take before the fit switches
-# to partial sums per task.
-BYTES_PER_RATING = 24
-HOT_ID_MEMORY_SHARE = 0.25
-
-
-def _memory_bytes(text: str) -> int:
-    units = {"k": 1 << 10, "m": 1 << 20, "g": 1 << 30, "t": 1 << 40}
-    text = text.strip().lower().rstrip("b")
-    if text and text[-1] in units:
-        return int(float(text[:-1]) * units[text[-1]])
-    return int(float(text) * (1 << 20))  # a bare number means MiB, as in Spark's settings
-
-
-def hot_id_limit(spark) -> int:
-    """Most ratings one id may have before one task would hold too large a share of memory."""
-    memory = spark.conf.get("spark.executor.memory", None) or spark.conf.get("spark.driver.memory", "1g")
-    return int(_memory_bytes(memory) * HOT_ID_MEMORY_SHARE / BYTES_PER_RATING)
-
-
-def has_hot_id(data: DataFrame, limit: int | None = None) -> bool:
-    """Whether any user or item has more than ``limit`` rows (checked only on large inputs).
-
-    ``limit`` defaults to :func:`hot_id_limit` for the session.
-    """
-    limit = limit if limit is not None else hot_id_limit(data.sparkSession)
-    if data.count() <= limit:
-        return False
-    for col in ("user_id", "item_id"):
-        top = data.groupBy(col).agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0]
-        if top is not None and top > limit:
-            return True
-    return False
-
-
-def default_blocks(spark) -> int:
-    """Half the default parallelism, at least 2."""
-    return max(2, spark.sparkContext.defaultParallelism // 2)
+# Blocks of users and of items. The factors depend on it, so it is a setting of the
+# model like the rank, never taken from the cluster's cores or memory.
+DEFAULT_BLOCKS = 10
 
 
 def fit_als(ratings: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg_param: float = DEFAULT_REG_PARAM, seed: int = DEFAULT_SEED,
-            num_blocks: int | None = None, method: str = "auto") -> FactorModel:
+            num_blocks: int = DEFAULT_BLOCKS) -> FactorModel:
     """Fit user and item factors of length ``rank`` to (user_id, item_id, rating) rows.
 
-    ``method`` 'blocks' uses Spark ML's blocked ALS: ids must fit in 32 bits,
-    factor tables come back with 64-bit ids, and intermediate RDDs are
-    checkpointed every ten iterations. 'partial' uses
-    :func:`cinerank.operators.als_partial.fit_als_partial`, which sums each
-    id's normal equations from per-task partials and so stays balanced when
-    one user or item holds a large share of all ratings. 'auto' picks
-    'partial' only when some id has more rows than :func:`hot_id_limit`.
+    Ids must fit in 32 bits; factor tables come back with 64-bit ids, and
+    intermediate results are checkpointed every ten iterations. The same input,
+    seed and ``num_blocks`` give the same factors on any cluster. All ratings of one
+    id meet in one block, so a task needs memory for the largest id's ratings.
     """
-    if method == "auto":
-        method = "partial" if has_hot_id(ratings) else "blocks"
-    if method == "partial":
-        from cinerank.operators.als_partial import fit_als_partial
-        return fit_als_partial(ratings, rank=rank, max_iter=max_iter, reg_param=reg_param, seed=seed)
     spark = ratings.sparkSession
     checkpoint_root(spark)
-    blocks = num_blocks or default_blocks(spark)
     data = ratings.select(F.col("user_id").cast("int").alias("user"),
                           F.col("item_id").cast("int").alias("item"),
                           F.col("rating").cast("float").alias("rating"))
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg_param, seed=seed,
               userCol="user", itemCol="item", ratingCol="rating",
               implicitPrefs=False, nonnegative=False, coldStartStrategy="drop",
-              numUserBlocks=blocks, numItemBlocks=blocks, checkpointInterval=10)
+              numUserBlocks=num_blocks, numItemBlocks=num_blocks, checkpointInterval=10)
     model = als.fit(data)
     users = model.userFactors.select(F.col("id").cast("bigint").alias("id"), "features")
     items = model.itemFactors.select(F.col("id").cast("bigint").alias("id"), "features")

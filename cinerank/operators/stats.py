@@ -105,9 +105,8 @@ def daily_rating_counts(ratings: DataFrame) -> DataFrame:
 
 def orphan_ratings(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per item_id missing from the catalog: rows and distinct users (all rows, usable or not)."""
-    per_item = (ratings.groupBy("item_id")
-                .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users")))
-    return per_item.join(distinct_ids(movies, "item_id"), "item_id", "left_anti")
+    orphans = ratings.join(distinct_ids(movies, "item_id"), "item_id", "left_anti")
+    return orphans.groupBy("item_id").agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("user_id").alias("n_users"))
 
 
 def unrated_catalog_items(ratings: DataFrame, movies: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ otherwise.
 
 from __future__ import annotations
 
-import hashlib
+import json
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinerank.operators import evaluate
-from cinerank.operators.als import DEFAULT_MAX_ITER, DEFAULT_REG_PARAM, DEFAULT_SEED, default_blocks, fit_als
+from cinerank.operators.als import DEFAULT_BLOCKS, DEFAULT_MAX_ITER, DEFAULT_REG_PARAM, DEFAULT_SEED, fit_als
 from cinerank.operators.factors import FactorModel, predict_pairs, predict_pairs_left
 from cinerank.operators.ratings import distinct_ids, project_ratings, usable, with_split
 from cinerank.plans.inputs import default_newcomer, has_ratings, tables
@@ -47,22 +47,20 @@ class Selection:
         return self.metrics[self.best]["rank"]
 
 
-def ratings_fingerprint(ratings: DataFrame) -> str:
-    """Row count and an order-free content checksum of the ratings (one full scan)."""
-    h = F.pmod(F.xxhash64(*ratings.columns), F.lit(2147483647))
-    row = ratings.agg(F.count(F.lit(1)).alias("n"), F.sum(h).alias("s")).first()
-    return f"{row['n']}:{row['s']}"
+def table_fingerprint(spark: SparkSession, tables_dir: str, name: str = "ratings", **settings) -> str:
+    """Fingerprint of a stored table and of the settings of what is made from it.
 
+    It covers the path, size and modification time of every data file, summed up by
+    Spark, so files replaced under the same name count as new.
+    """
+    meta = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    files = spark.read.parquet(table_path(tables_dir, name)).select(meta.alias("file")).groupBy("file").count()
+    row = files.agg(F.count("file").alias("n"), F.sum(F.xxhash64("file", "count") % (1 << 40)).alias("sum")).first()
+    return f"{row['n']}:{row['sum']}:{json.dumps(settings, sort_keys=True)}"
 
-def table_fingerprint(spark: SparkSession, tables_dir: str, name: str = "ratings") -> str:
-    """Fingerprint of a stored table from the names of its data files.
 
-    Spark lists the files in the JVM (in parallel for many folders); no data
-    is read. Spark-written Parquet files carry a unique id per write in their
-    names, so adding, removing or rewriting files changes the fingerprint.
-    """
-    files = sorted(spark.read.parquet(table_path(tables_dir, name)).inputFiles())
-    return "files:" + hashlib.md5("\n".join(files).encode("utf-8")).hexdigest()
+FIT_SETTINGS = {"ranks": list(CANDIDATE_RANKS), "reg_param": DEFAULT_REG_PARAM, "seed": DEFAULT_SEED,
+                "max_iter": DEFAULT_MAX_ITER, "num_blocks": DEFAULT_BLOCKS}
 
 
 def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_SEED,
@@ -98,7 +96,7 @@ def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_
     finally:
         labelled.unpersist()
     settings = {"reg_param": reg_param, "seed": seed, "split_seed": split_seed, "max_iter": max_iter,
-                "ranks": list(ranks), "num_blocks": default_blocks(ratings.sparkSession)}
+                "ranks": list(ranks), "num_blocks": DEFAULT_BLOCKS}
     return Selection(metrics, best, models[best], test, settings)
 
 
@@ -127,7 +125,7 @@ def chosen_model(spark: SparkSession, tables_dir: str) -> Selection:
     """The chosen model for these ratings: saved factors if current, else a new selection."""
     (ratings,) = tables(spark, tables_dir, "ratings")
     store = job_store(spark, tables_dir)
-    fingerprint = table_fingerprint(spark, tables_dir)
+    fingerprint = table_fingerprint(spark, tables_dir, **FIT_SETTINGS)
     saved = load_selection(store, fingerprint)
     if saved is not None:
         return saved
@@ -145,7 +143,7 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     (ratings,) = tables(spark, tables_dir, "ratings")
     selection = select_model(ratings)
-    save_selection(job_store(spark, tables_dir), selection, table_fingerprint(spark, tables_dir))
+    save_selection(job_store(spark, tables_dir), selection, table_fingerprint(spark, tables_dir, **FIT_SETTINGS))
     rows = [(m["rank"], m["validation_rmse"], m["validation_scored"], m["validation_dropped"],
              i == selection.best, selection.test["rmse"] if i == selection.best else None)
             for i, m in enumerate(selection.metrics)]

@@ -13,12 +13,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# File streams skip files much older than the newest one seen; late deliveries must load all the same.
+MAX_FILE_AGE = "36500d"
+
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }

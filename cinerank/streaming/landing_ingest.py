@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
+from cinerank.session import MAX_FILE_AGE
 from cinerank.plans.ingest import parse_rating_lines, rejected
 from cinerank.sources.landing import number_lines, qualified
 from cinerank.sources.tables import TableStore
@@ -35,7 +36,7 @@ def ingest_rating_files_stream(spark: SparkSession, landing_dir: str, store: Tab
     """Load rating files as they land, resuming from ``checkpoint`` after a stop."""
     read_base, base = qualified(spark, landing_dir)
     lines = (spark.readStream.format("text").option("lineSep", "\n")
-             .option("maxFilesPerTrigger", max_files_per_trigger)
+             .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
              .load(f"{read_base}/*/ratings*.csv")
              .select(F.col("value").alias("line"),
                      F.col("_metadata.file_path").alias("_path"),

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from cinerank.session import MAX_FILE_AGE
 from cinerank.functions.times import utc_hour_start
 from cinerank.operators.ratings import usable
 from cinerank.sources.tables import RATINGS_SCHEMA, TableStore
@@ -23,7 +24,7 @@ from cinerank.sources.tables import RATINGS_SCHEMA, TableStore
 def ratings_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The rating files of ``source_dir`` as a stream, oldest files first."""
     return (spark.readStream.schema(RATINGS_SCHEMA)
-            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE)
             .parquet(source_dir))
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import inspect
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators.als import fit_als
+from cinerank.operators.als import DEFAULT_BLOCKS, fit_als
 from cinerank.operators.evaluate import choose_best
 from cinerank.operators.ratings import project_ratings, usable
 from cinerank.plans import recommend, training
@@ -102,26 +104,17 @@ def test_new_user_with_ratings_is_rejected(spark, small_dir):
         recommend.recommend_new_user(spark, small_dir, user_id=existing)
 
 
-def test_partial_sum_fit_solves_normal_equations_with_a_hot_item(spark, small_dir):
-    """Stored ratings plus made-up extra rows that give item 1 more than a third of all rows."""
-    (ratings,) = tables(spark, small_dir, "ratings")
-    base = project_ratings(usable(ratings))
-    n = base.count()
-    extra = (spark.range(n).select((F.col("id") % 97 + 1).alias("user_id"), F.lit(1).cast("bigint").alias("item_id"),
-                                   ((F.col("id") % 9) / 2 + 0.5).alias("rating")))
-    data = base.unionByName(extra)
-    model = fit_als(data, rank=3, max_iter=4, method="partial")
-    users, items = _factors(model)
-    by_user: dict[int, list] = {}
-    for r in data.collect():
-        by_user.setdefault(r["user_id"], []).append((r["item_id"], r["rating"]))
-    assert set(users) == set(by_user) and len(items) == data.select("item_id").distinct().count()
-    worst = 0.0
-    for user, obs in by_user.items():
-        ys = np.stack([items[i] for i, _ in obs])
-        rs = np.array([v for _, v in obs])
-        x = np.linalg.solve(ys.T @ ys + 0.01 * len(obs) * np.eye(3), ys.T @ rs)
-        worst = max(worst, np.linalg.norm(users[user] - x) / max(np.linalg.norm(x), 1e-12))
-    assert worst < 1e-8
-    again, _ = _factors(fit_als(data.repartition(5), rank=3, max_iter=4, method="partial"))
-    assert all(np.allclose(users[k], again[k], rtol=1e-9, atol=1e-12) for k in users)
+def test_fit_settings_do_not_depend_on_the_cluster():
+    blocks = inspect.signature(fit_als).parameters["num_blocks"].default
+    assert blocks == DEFAULT_BLOCKS == 10
+
+
+def test_replaced_file_or_changed_setting_gives_a_new_fingerprint(spark, small_dir, tmp_path):
+    target = tmp_path / "ratings.parquet"
+    ratings = pd.read_parquet(f"{small_dir}/ratings.parquet")
+    ratings.to_parquet(target)
+    first = training.table_fingerprint(spark, str(tmp_path), seed=0)
+    assert first == training.table_fingerprint(spark, str(tmp_path), seed=0)
+    assert first != training.table_fingerprint(spark, str(tmp_path), seed=1)
+    ratings.head(500).to_parquet(target)
+    assert first != training.table_fingerprint(spark, str(tmp_path), seed=0)
