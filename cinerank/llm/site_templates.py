@@ -23,6 +23,7 @@ from cinerank.llm.workers import text_column
 
 MIN_PAGES = 3
 SHARE = 0.2
+HOST_PARTS = 32  # tasks that the pages of one host can spread over
 
 # Elements and names (of class, id or role) that are never part of an article.
 FURNITURE_TAGS = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
@@ -124,9 +125,13 @@ def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, share: float
     Null and empty pages have empty texts. A null or odd url belongs to the host
     without a name. Repeated pages count once for the template.
     """
-    kept = pages.drop("text", "__host", "__template")
-    templates = site_templates(pages, min_pages, share).select(F.col("host").alias("__host"), F.col("template").alias("__template"))
-    joined = kept.withColumn("__host", _host(kept["url"])).join(templates, "__host", "left").drop("__host")
+    kept = pages.drop("text", "__host", "__part", "__template")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("__part")
+    templates = site_templates(pages, min_pages, share).select(
+        F.col("host").alias("__host"), F.col("template").alias("__template"), parts)
+    part = F.pmod(F.xxhash64(kept["url"].cast("string"), text_column(kept, "html")), F.lit(HOST_PARTS)).cast("int")
+    joined = kept.withColumns({"__host": _host(kept["url"]), "__part": part}).join(
+        templates, ["__host", "__part"], "left").drop("__host", "__part")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
