@@ -106,13 +106,13 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, share: float =
                 row += [i] * len(found)
                 digests += found
             row = pa.array(row, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("host").take(row), pa.array(digests, pa.int64())],
-                                             names=["host", "digest"])
+            yield pa.RecordBatch.from_arrays([batch.column("host").take(row), batch.column("copy").take(row), pa.array(digests, pa.int64())],
+                                             names=["host", "copy", "digest"])
 
+    texts = pages.select(_host(pages["url"]).alias("host"), text_column(pages, "html").alias("html"))
+    elements = texts.withColumn("copy", F.xxhash64("html")).mapInArrow(run, "host string, copy bigint, digest bigint")
     # Copies of a page under other addresses are one page.
-    different = pages.select(_host(pages["url"]).alias("host"), text_column(pages, "html").alias("html"))
-    different = different.withColumn("copy", F.xxhash64("html")).dropDuplicates(["host", "copy"])
-    counts = different.select("host", "html").mapInArrow(run, "host string, digest bigint").groupBy("host", "digest").count()
+    counts = elements.distinct().groupBy("host", "digest").count()
     totals = counts.where("digest = 0").select("host", F.col("count").alias("pages"))
     often = counts.where((F.col("digest") != 0) & (F.col("count") >= min_pages)).join(totals, "host")
     return often.where(F.col("count") >= share * F.col("pages")).groupBy("host").agg(F.collect_list("digest").alias("template"))
