@@ -18,6 +18,8 @@ _TOKEN = re.compile(
     r"|<[!?][^>]*>"
     r"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>(?:[^>\"']|\"[^\"]*\"|'[^']*')*+|[^>]*)>",
     re.DOTALL | re.IGNORECASE)
+# Names that tell what is around or allowed, such as has-sidebar or comments-open, not what the element is.
+_STATES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)(?:[-_]|(?=[A-Z]))\S+|\S+[-_](?:open|closed|enabled|disabled|free))(?!\S)")
 _NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
@@ -69,6 +71,7 @@ class Page:
                 if above not in INLINE and above not in PROSE:
                     break
             words = " ".join(x.strip("\"'") for x in _NAMES.findall(m["attributes"])) if m["attributes"] else ""
+            words = _STATES.sub(" ", words)
             names = frozenset(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", words).lower())) if words else frozenset()
             self.elements.append(Element(tag, names, m.start(), open_elements[-1]))
             if not m["attributes"].endswith("/"):

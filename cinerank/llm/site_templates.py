@@ -12,7 +12,8 @@ elements, and each template element is on at least SHARE of the pages.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -25,21 +26,26 @@ MIN_PAGES = 3
 SHARE = 0.2
 HOST_PARTS = 32  # tasks that the pages of one host can spread over
 
-# Elements and names (of class, id or role) that are never part of an article.
-FURNITURE_TAGS = frozenset("head nav footer aside form button select dialog menu object audio video canvas".split())
-FURNITURE_NAMES = frozenset(
-    "ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs combobox comment comments "
-    "complementary consent contentinfo cookie cookies disqus footer login menu modal nav navbar navigation newsletter "
-    "notice pagination popup promo promoted related recommended replies search share sharing sidebar signup skip social "
-    "sponsor sponsored subscribe toolbar widget".split())
+# Elements and names (of class, id or role) that are no part of an article. Those of
+# the first two sets can hold articles of their own: teasers of other pages.
+SITE_TAGS = frozenset("head nav footer aside button select dialog menu object audio video canvas".split())
+TEASER_NAMES = frozenset(
+    "ad ads advert adverts advertisement advertising banner complementary contentinfo footer menu modal nav navbar "
+    "navigation newsletter popup promo promoted related recommended sidebar sponsor sponsored widget".split())
+FURNITURE_NAMES = TEASER_NAMES | frozenset(
+    "breadcrumb breadcrumbs combobox comment comments consent cookie cookies disqus login notice pagination replies "
+    "search share sharing signup skip social subscribe toolbar".split())
+COMMENT_NAMES = frozenset({"comment", "comments", "reply"})
 
 
 def _is_furniture(page: Page, element: Element) -> bool:
-    if element.tag in FURNITURE_TAGS or element.names & FURNITURE_NAMES and element.tag not in ("html", "body", "article", "main"):
+    if element.tag in SITE_TAGS or element.tag == "form":
+        return True
+    if element.names & FURNITURE_NAMES and element.tag not in ("html", "body", "article", "main"):
         return True
     if element.tag == "header" or "header" in element.names and element.tag == "div":
-        return not any(x.tag == "article" for x in _above(page, element))  # an article's header holds its title
-    return element.tag == "article" and bool(element.names & {"comment", "comments", "reply"})
+        return not any(x.tag in ("article", "main") for x in _above(page, element))  # there it holds the title
+    return element.tag == "article" and bool(element.names & COMMENT_NAMES)
 
 
 def _above(page: Page, element: Element) -> Iterator[Element]:
@@ -57,7 +63,44 @@ def _outermost(elements: list[Element]) -> list[Element]:
     return out
 
 
-def _candidates(page: Page) -> list[Element]:
+def _holds(outer: Element, inner: Element) -> bool:
+    return outer.begin <= inner.begin and inner.end <= outer.end
+
+
+def _running_text(page: Page) -> Callable[[Element], int]:
+    """A function that tells how much text an element holds outside links, labels and the site's own elements."""
+    articles = [e for e in page.elements if e.tag == "article"]
+    apart = _outermost([e for e in page.elements[1:] if e.tag in ("a", "label") or e.tag in SITE_TAGS and not any(
+        _holds(e, x) for x in articles)])
+    places, totals, at, k = [0], [0], 0, 0
+    for begin, end, _ in [*page.marks, (len(page.source), len(page.source), True)]:
+        while k < len(apart) and apart[k].end <= at:
+            k += 1
+        size = 0 if k < len(apart) and apart[k].begin <= at else len(page.source[at:begin].strip())
+        places.append(begin)
+        totals.append(totals[-1] + size)
+        at = end
+    return lambda e: totals[bisect_right(places, e.end) - 1] - totals[bisect_right(places, e.begin) - 1]
+
+
+def _articles_and_furniture(page: Page) -> tuple[list[Element], list[Element]]:
+    """The page's own articles, and the outermost elements that go by their tag or name.
+
+    Names mislead: a form or a "sidebar-left" can be around the whole page. So no
+    element goes that holds an article of the page or, without any, most of its text.
+    """
+    furniture = [e for e in page.elements[1:] if _is_furniture(page, e)]
+    found = [e for e in page.elements if e.tag == "article"]
+    size = _running_text(page)
+    most = lambda e: 2 * size(e) > size(page.elements[0])
+    teasers = _outermost([e for e in furniture if (e.tag in SITE_TAGS or e.names & TEASER_NAMES) and not most(e)])
+    found = [e for e in found if not any(_holds(t, e) for t in teasers)]
+    articles = [e for e in found if not e.names & COMMENT_NAMES] or [e for e in found if most(e)]
+    held = (lambda e: any(_holds(e, x) for x in articles)) if articles else most
+    return _outermost(articles), _outermost([e for e in furniture if not held(e)])
+
+
+def _candidates(page: Page, furniture: list[Element]) -> list[Element]:
     """Elements that could belong to a site's template: none that is or holds running text of an article."""
     prose_ends = [(e.begin, e.end) for e in page.elements if e.tag in PROSE]
     out, article_end, prose_end = [], 0, 0
@@ -70,24 +113,30 @@ def _candidates(page: Page) -> list[Element]:
             continue
         if e.begin < article_end and (e.begin < prose_end or any(e.begin <= a and b <= e.end for a, b in prose_ends)):
             continue
-        out.append(e)
+        if not any(_holds(f, e) for f in furniture):
+            out.append(e)
     return out
 
 
 def main_text(source: str, template: set[int]) -> str:
-    """A page's main text; ``template`` holds the hashes of the elements its site repeats."""
+    """A page's main text: its articles and the rest of its main element, or else all that is not the site's.
+
+    ``template`` holds the hashes of the elements its site repeats.
+    """
     page = Page(source)
-    gone = [e for e in page.elements[1:] if _is_furniture(page, e)]
+    articles, gone = _articles_and_furniture(page)
     if template:
-        gone += [e for e in _candidates(page) if page.digest(e) in template]
-    gone = _outermost(sorted(gone, key=lambda e: (e.begin, -e.end)))
+        gone = gone + [e for e in _candidates(page, gone) if page.digest(e) in template]
+        gone = _outermost(sorted(gone, key=lambda e: (e.begin, -e.end)))
     ranges = [(e.begin, e.end) for e in gone]
-    inside = lambda e: any(a <= e.begin and e.end <= b for a, b in ranges)
-    for tag in ("article", "main"):
-        found = _outermost([e for e in page.elements if e.tag == tag or tag == "main" and "main" in e.names and e.tag == "div"])
-        texts = [page.text(e.begin, e.end, [r for r in ranges if e.begin <= r[0] < e.end]) for e in found if not inside(e)]
+    mains = [e for e in page.elements if e.tag == "main"]
+    named = [e for e in page.elements if e.tag == "div" and "main" in e.names]
+    for found in (articles + mains, named):
+        found = _outermost(sorted(found, key=lambda e: (e.begin, -e.end)))
+        texts = [page.text(e.begin, e.end, [r for r in ranges if e.begin <= r[0] < e.end])
+                 for e in found if not any(_holds(g, e) for g in gone)]
         if any(texts):
-            return max(texts, key=len)
+            return " ".join(filter(None, texts))
     return page.text(0, len(source), ranges)
 
 
@@ -102,7 +151,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, share: float =
             row, digests = [], []
             for i, source in enumerate(batch.column("html").to_pylist()):
                 page = Page(source)
-                found = {page.digest(e) for e in _candidates(page)} | {0}  # 0 counts the page itself
+                found = {page.digest(e) for e in _candidates(page, _articles_and_furniture(page)[1])} | {0}  # 0 counts the page itself
                 row += [i] * len(found)
                 digests += found
             row = pa.array(row, pa.int64())

@@ -122,6 +122,21 @@ def test_main_text(spark):
     assert {r["page_id"]: r["text"] for r in texts} == {**{i: f"Story {i}" for i in range(6)}, 7: ""}
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<div class='content has-sidebar'><article><p>Long story</article></div>", "Long story"),
+    ("<div class='content sidebar-left'><article><p>Long story</article></div><article>More</article>", "Long story More"),
+    ("<div class='post no-comments'><article>One</article></div><div class='post no-comments'><article>Two</article></div>", "One Two"),
+    ("<form id=page><nav><a>Menu</a></nav><article><p>Long story</article><p>Sign up</form>", "Long story"),
+    ("<form><div class=sidebar-left><p>Long story<p>without article</div><div class=ad>Buy</div></form>", "Long story without article"),
+    ("<main><header><h1>Title</h1></header><article>One</article><p>Between</p><article>Second</article></main>", "Title One Between Second"),
+    ("<article>Story</article><aside><article>Teaser</article></aside><div class=related><article>Teaser</article></div>", "Story"),
+    ("<main><article>Story</article><div class=comments><p>A far longer comment on it</p></div></main>", "Story"),
+    ("<article class='post comments-open'>One</article><article class='post comments-open'>Two</article>", "One Two"),
+])
+def test_names_do_not_cost_a_page_its_text(page, text):
+    assert main_text(f"<html><body>{page}</body></html>", set()) == text
+
+
 def test_neighbours_have_true_distances(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(600, 16)).astype("f4")
