@@ -25,7 +25,7 @@ from cinerank.llm.hilbert import hilbert_keys
 
 CURVES = 16
 CELLS = 64
-SPAN = 5  # cells searched on either side of the query's own: fewer are faster and find less
+SPAN = 5  # cells searched at least on either side of the query's own: fewer are faster and find less
 SAMPLE_VECTORS = 20_000
 BLOCK_VECTORS = 4096
 BLOCK_QUERIES = 10_000
@@ -57,7 +57,9 @@ def fit_curves(sample: np.ndarray, curves: int = CURVES, cells: int = CELLS, see
         low = points.min(axis=0) - size * random.random(DIMENSIONS)
         curve = Curve(projection, low, ((1 << BITS) - 1) / (2 * size), np.zeros(0))
         keys = np.sort(curve.keys(sample))
-        curve.cuts = keys[np.arange(1, cells) * len(keys) // cells]
+        # Equal vectors can take several cuts; each counts once, and none leaves an empty cell.
+        cuts = np.unique(keys[np.arange(1, cells) * len(keys) // cells])
+        curve.cuts = cuts[cuts > keys[0]]
         out.append(curve)
     return out
 
@@ -96,6 +98,22 @@ def _cells(rows: DataFrame, curves: list[Curve]) -> DataFrame:
     return rows.mapInArrow(run, "curve bigint, cell bigint, vec_id bigint, raw binary")
 
 
+def _windows(counts: dict[tuple[int, int], int], k: int, span: int) -> list[tuple[int, int, int, int]]:
+    """Curve, cell, and the first and last cell searched from there.
+
+    These are ``span`` cells on either side, and more until they hold ``k`` other vectors or all.
+    """
+    out = []
+    last = {curve: max(c for i, c in counts if i == curve) for curve in {i for i, _ in counts}}
+    for curve, cell in counts:
+        width = span
+        held = lambda: sum(counts.get((curve, c), 0) for c in range(cell - width, cell + width + 1))
+        while held() <= k and (cell > width or cell + width < last[curve]):
+            width += 1
+        out.append((curve, cell, max(cell - width, 0), min(cell + width, last[curve])))
+    return out
+
+
 def _nearest(k: int):
     def run(queries: pa.Table, block: pa.Table) -> pa.Table:
         names, found, scores = [], [], []
@@ -135,11 +153,14 @@ def nearest_neighbours(vectors: DataFrame, is_query, k: int = 10, curves: int =
     counts = indexed.groupBy("curve", "cell").count().collect()  # one number for each of curves x cells
     sizes = [(r["curve"], r["cell"], -(-r["count"] // BLOCK_VECTORS)) for r in counts]
     blocks = lambda: F.broadcast(vectors.sparkSession.createDataFrame(sizes, "curve bigint, cell bigint, blocks bigint"))
+    windows = F.broadcast(vectors.sparkSession.createDataFrame(
+        _windows({(r["curve"], r["cell"]): r["count"] for r in counts}, k, span),
+        "curve bigint, cell bigint, first bigint, last bigint"))
     asked = rows.where(is_query)
     shares = max(1, -(-asked.count() // BLOCK_QUERIES))
     share = lambda: F.pmod(F.xxhash64("vec_id"), F.lit(shares)).alias("share")
-    around = F.explode(F.sequence(F.greatest(F.col("cell") - span, F.lit(0)), F.least(F.col("cell") + span, F.lit(cells - 1))))
-    queries = _cells(asked, fitted).select("curve", around.alias("cell"), "vec_id", "raw", share())
+    queries = _cells(asked, fitted).join(windows, ["curve", "cell"]).select(
+        "curve", F.explode(F.sequence("first", "last")).alias("cell"), "vec_id", "raw", share())
     queries = queries.join(blocks(), ["curve", "cell"]).withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1)))
     stored = indexed.join(blocks(), ["curve", "cell"]).withColumn(

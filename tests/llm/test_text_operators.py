@@ -153,6 +153,15 @@ def test_neighbours_have_true_distances(spark):
     assert hits >= 0.9 * len(found) and len(found) == 300
 
 
+@pytest.mark.parametrize("distinct, copies", [(1, 1), (2, 1), (8, 1), (30, 1), (3, 7)])
+def test_small_tables_give_all_neighbours_asked_for(spark, distinct, copies):
+    x = np.tile(np.random.default_rng(5).normal(size=(distinct, 16)), (copies, 1))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, F.col("vec_id") < 4).groupBy("query_id").count().collect()
+    expected = min(10, len(x) - 1)
+    assert {r["query_id"]: r["count"] for r in found} == ({i: expected for i in range(min(4, len(x)))} if expected else {})
+
+
 def test_backoff_chances_add_up_to_one(spark):
     pick = random.Random(4)
     words = [f"v{i}" for i in range(12)]
