@@ -31,6 +31,10 @@ SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "
 PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre table".split())
 
 
+def hash_text(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
 @dataclass
 class Element:
     tag: str
@@ -88,7 +92,7 @@ class Page:
 
     def digest(self, element: Element) -> int:
         """Hash of an element's subtree, white space apart."""
-        return xxhash.xxh3_64_intdigest(" ".join(self.source[element.begin:element.end].split())) - (1 << 63)
+        return hash_text(" ".join(self.source[element.begin:element.end].split()))
 
     def text(self, begin: int, end: int, removed: list[tuple[int, int]]) -> str:
         """Text between two places but for what lies in ``removed``, with one space for white space and between blocks."""

@@ -1,13 +1,13 @@
 """Main text of web pages, without the parts a site repeats on its pages.
 
-Every element outside running text is hashed with all it holds, and Spark counts on
-how many different pages of a host each hash occurs. Elements on a fair share of a
-host's pages are its template and go. What such counting cannot see, menus or adverts
-that differ from page to page, goes by what the page itself calls it.
-
-Paragraphs within an article stay even if other pages repeat them: copied articles
-are articles. A host's template is short by construction: a page has so many
-elements, and each template element is on at least SHARE of the pages.
+What a page itself calls a menu, an advert or the like goes by that name. Every other
+element outside running text is hashed with all it holds, and Spark counts on how many
+different pages of a host each hash occurs. Elements on a few of them are the site's
+template and go, however many pages the host has.
+
+Copied articles are articles: pages with the same articles count as one page, no
+element that holds an article is part of a template, and paragraphs within an article
+stay even if other pages repeat them.
 """
 
 from __future__ import annotations
@@ -19,12 +19,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinerank.llm.page_elements import PROSE, Element, Page
+from cinerank.llm.page_elements import INLINE, PROSE, Element, Page, hash_text
 from cinerank.llm.workers import text_column
+from cinerank.session import scratch_dir
 
-MIN_PAGES = 3
-SHARE = 0.2
-HOST_PARTS = 32  # tasks that the pages of one host can spread over
+MIN_PAGES = 3  # different pages of a host from which on an element is part of its template
+PARTS = 32  # tasks that the pages with one element can spread over
 
 # Elements and names (of class, id or role) that are no part of an article. Those of
 # the first two sets can hold articles of their own: teasers of other pages.
@@ -37,6 +37,9 @@ FURNITURE_NAMES = TEASER_NAMES | frozenset(
     "search share sharing signup skip social subscribe toolbar".split())
 COMMENT_NAMES = frozenset({"comment", "comments", "reply"})
 
+LISTS = frozenset({"ul", "ol", "dl"})
+SEPARATORS = frozenset(["", *"<>|/-\u00b7\u2022\u00bb\u203a"])  # what stands between links of a menu
+
 
 def _is_furniture(page: Page, element: Element) -> bool:
     if element.tag in SITE_TAGS or element.tag == "form":
@@ -100,34 +103,54 @@ def _articles_and_furniture(page: Page) -> tuple[list[Element], list[Element]]:
     return _outermost(articles), _outermost([e for e in furniture if not held(e)])
 
 
-def _candidates(page: Page, furniture: list[Element]) -> list[Element]:
+def _amid_text(page: Page, element: Element) -> bool:
+    """Whether an inline element, or one around it, has text right before or after it."""
+    while element.tag in INLINE:
+        before = page.source[max(0, element.begin - 20):element.begin].rstrip()[-1:]
+        after = page.source[element.end:element.end + 20].lstrip()[:1]
+        if before not in SEPARATORS or after not in SEPARATORS:
+            return True
+        element = page.elements[element.parent]
+    return False
+
+
+def _candidates(page: Page, articles: list[Element], furniture: list[Element]) -> list[Element]:
     """Elements that could belong to a site's template: none that is or holds running text of an article."""
-    prose_ends = [(e.begin, e.end) for e in page.elements if e.tag in PROSE]
-    out, article_end, prose_end = [], 0, 0
+    texts = articles or _outermost([e for e in page.elements if e.tag == "main"])
+    size = None
+    prose: list[Element] = []
+    for e in page.elements:
+        if any(_holds(x, e) for x in texts):
+            if e.tag in LISTS and size is None:
+                size = _running_text(page)
+            if e.tag in PROSE or e.tag in LISTS and size(e):  # a list of links alone can be a menu
+                prose.append(e)
+    prose = _outermost(prose)
+    kept = [*articles, *prose]
+    out = []
     for e in page.elements[1:]:
-        if e.tag in ("article", "main"):
-            article_end = max(article_end, e.end)
-        if e.tag in PROSE:
-            prose_end = max(prose_end, e.end)
-        if e.tag in ("html", "head", "body", "article", "main"):
+        if e.tag in ("html", "head", "body", "article", "main") or any(_holds(f, e) for f in furniture):
             continue
-        if e.begin < article_end and (e.begin < prose_end or any(e.begin <= a and b <= e.end for a, b in prose_ends)):
+        if any(_holds(e, x) for x in kept) or any(_holds(x, e) for x in prose) or _amid_text(page, e):
             continue
-        if not any(_holds(f, e) for f in furniture):
-            out.append(e)
+        out.append(e)
     return out
 
 
 def main_text(source: str, template: set[int]) -> str:
     """A page's main text: its articles and the rest of its main element, or else all that is not the site's.
 
-    ``template`` holds the hashes of the elements its site repeats.
+    ``template`` holds the hashes of the elements its site repeats. A page that has
+    nothing else keeps them.
     """
     page = Page(source)
     articles, gone = _articles_and_furniture(page)
-    if template:
-        gone = gone + [e for e in _candidates(page, gone) if page.digest(e) in template]
-        gone = _outermost(sorted(gone, key=lambda e: (e.begin, -e.end)))
+    repeated = [e for e in _candidates(page, articles, gone) if page.digest(e) in template] if template else []
+    text = _text_without(page, articles, _outermost(sorted(gone + repeated, key=lambda e: (e.begin, -e.end))))
+    return text or (_text_without(page, articles, gone) if repeated else "")
+
+
+def _text_without(page: Page, articles: list[Element], gone: list[Element]) -> str:
     ranges = [(e.begin, e.end) for e in gone]
     mains = [e for e in page.elements if e.tag == "main"]
     named = [e for e in page.elements if e.tag == "div" and "main" in e.names]
@@ -137,50 +160,71 @@ def main_text(source: str, template: set[int]) -> str:
                  for e in found if not any(_holds(g, e) for g in gone)]
         if any(texts):
             return " ".join(filter(None, texts))
-    return page.text(0, len(source), ranges)
+    return page.text(0, len(page.source), ranges)
 
 
 def _host(url):
     return F.coalesce(F.lower(F.regexp_extract(url.cast("string"), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
 
 
-def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, share: float = SHARE) -> DataFrame:
-    """host and template: the hashes of the elements on at least ``share`` of its different pages."""
+def _page_key(pages: DataFrame):
+    return F.xxhash64(pages["url"].cast("string"), text_column(pages, "html"))
+
+
+def _page_elements(pages: DataFrame) -> DataFrame:
+    """host, page, content and digest of every element that could belong to a template.
+
+    ``page`` tells pages apart, and ``content`` those with different articles.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            row, digests = [], []
+            row, contents, digests = [], [], []
             for i, source in enumerate(batch.column("html").to_pylist()):
                 page = Page(source)
-                found = {page.digest(e) for e in _candidates(page, _articles_and_furniture(page)[1])} | {0}  # 0 counts the page itself
-                row += [i] * len(found)
-                digests += found
+                articles, furniture = _articles_and_furniture(page)
+                found = {page.digest(e) for e in _candidates(page, articles, furniture)}
+                if found:
+                    content = hash_text(" ".join(page.text(e.begin, e.end, []) for e in articles) or source)
+                    row += [i] * len(found)
+                    contents += [content] * len(found)
+                    digests += found
             row = pa.array(row, pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("host").take(row), batch.column("copy").take(row), pa.array(digests, pa.int64())],
-                                             names=["host", "copy", "digest"])
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("host").take(row), batch.column("page").take(row), pa.array(contents, pa.int64()),
+                 pa.array(digests, pa.int64())], names=["host", "page", "content", "digest"])
+
+    texts = pages.select(_host(pages["url"]).alias("host"), _page_key(pages).alias("page"), text_column(pages, "html").alias("html"))
+    return texts.mapInArrow(run, "host string, page bigint, content bigint, digest bigint")
 
-    texts = pages.select(_host(pages["url"]).alias("host"), text_column(pages, "html").alias("html"))
-    elements = texts.withColumn("copy", F.xxhash64("html")).mapInArrow(run, "host string, copy bigint, digest bigint")
-    # Copies of a page under other addresses are one page.
-    counts = elements.distinct().groupBy("host", "digest").count()
-    totals = counts.where("digest = 0").select("host", F.col("count").alias("pages"))
-    often = counts.where((F.col("digest") != 0) & (F.col("count") >= min_pages)).join(totals, "host")
-    return often.where(F.col("count") >= share * F.col("pages")).groupBy("host").agg(F.collect_list("digest").alias("template"))
 
+def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
+    """page and template: the hashes of a page's elements that are on ``min_pages`` different pages of its host.
 
-def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES, share: float = SHARE) -> DataFrame:
+    Pages without such elements are left out.
+    """
+    spark = pages.sparkSession
+    path = scratch_dir(spark, "page-elements")
+    _page_elements(pages).write.parquet(path)  # read twice
+    elements = spark.read.parquet(path).withColumn("part", F.pmod("page", F.lit(PARTS)).cast("int"))
+    # Bit i of ``parts`` tells that part i has pages with the element.
+    bits = F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
+    counts = elements.groupBy("host", "digest", "content").agg(bits).groupBy("host", "digest").agg(
+        F.count("*").alias("pages"), F.bit_or("parts").alias("parts"))
+    part = F.explode(F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("parts", i) == 1)).alias("part")
+    often = counts.where(F.col("pages") >= min_pages).select("host", "digest", part)
+    return elements.join(often, ["host", "digest", "part"]).groupBy("page").agg(F.collect_set("digest").alias("template"))
+
+
+def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     """``pages`` with ``text`` in place of ``html``: the main text of each page.
 
     ``pages`` needs url and html and keeps its other columns, but for any named text.
     Null and empty pages have empty texts. A null or odd url belongs to the host
-    without a name. Repeated pages count once for the template.
+    without a name. Pages with the same articles count once for the template.
     """
-    kept = pages.drop("text", "__host", "__part", "__template")
-    parts = F.explode(F.sequence(F.lit(0), F.lit(HOST_PARTS - 1))).alias("__part")
-    templates = site_templates(pages, min_pages, share).select(
-        F.col("host").alias("__host"), F.col("template").alias("__template"), parts)
-    part = F.pmod(F.xxhash64(kept["url"].cast("string"), text_column(kept, "html")), F.lit(HOST_PARTS)).cast("int")
-    joined = kept.withColumns({"__host": _host(kept["url"]), "__part": part}).join(
-        templates, ["__host", "__part"], "left").drop("__host", "__part")
+    kept = pages.drop("text", "__page", "__template")
+    templates = site_templates(pages, min_pages).select(F.col("page").alias("__page"), F.col("template").alias("__template"))
+    joined = kept.withColumn("__page", _page_key(kept)).join(templates, "__page", "left").drop("__page")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

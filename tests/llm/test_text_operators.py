@@ -137,6 +137,17 @@ def test_names_do_not_cost_a_page_its_text(page, text):
     assert main_text(f"<html><body>{page}</body></html>", set()) == text
 
 
+def test_templates_by_number_of_pages(spark):
+    notice = "<div class=x>The office is closed</div>"
+    rows = [(i, f"http://big.example/{i}", f"<main>{notice if i < 5 else ''}<p>Story {i} of <b>York</b> today</p></main>") for i in range(60)]
+    # One article on three pages that differ elsewhere.
+    rows += [(100 + i, f"http://small.example/{i}", f"<div>Menu {i}</div><div><article><div>Copied</div><ul><li>story</ul></article></div>")
+             for i in range(3)]
+    texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["page_id"]: r["text"] for r in texts} == {
+        **{i: f"Story {i} of York today" for i in range(60)}, **{100 + i: "Copied story" for i in range(3)}}
+
+
 def test_neighbours_have_true_distances(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(600, 16)).astype("f4")
