@@ -7,8 +7,9 @@ Terms are words reduced to their letters, with the beginning marked; letters tha
 are spelled out one by one ("i d i o t") are one term.
 
 Training takes a bounded sample of labelled texts. The fewest terms that account for
-its toxic texts and that its clean ones lack, and terms of clean ones, are the
-examples; some of them are the Nystroem landmarks. Clean terms that a first machine
+its toxic texts and that are far rarer in clean ones, and terms that are about as
+common in clean ones, are the examples; some of them are the Nystroem landmarks. A
+wrong label or a quotation so takes no insult away. Clean terms that a first machine
 takes for toxic join the examples of the next. The kernel being a product of triple counts, the fitted machine
 is one weight per triple, so scoring needs no landmark. A text is judged by its worst
 term and by how many it has, on texts whose terms were not examples.
@@ -37,15 +38,22 @@ LANDMARKS = 400
 DECAY = 0.6
 EXPLAIN = 4  # terms that together account for one toxic text
 SPAN = 5  # letters from a triple's first to its last, at most
+TOXIC_RATIO, CLEAN_RATIO = 5, 2  # share of toxic texts with a term to that of clean ones: at least, at most
+BEGINNING = 127  # marks the beginning of a term
+CODE_BITS = 7
+TRIPLES = 1 << 3 * CODE_BITS
 
 _GAPS = [(a, b) for b in range(2, SPAN) for a in range(1, b)]
 
 
 def _letter_codes() -> np.ndarray:
-    """1 to 26 for the letters, 27 to 30 for bytes of others, 0 for what is left out."""
+    """1 to 26 for the letters A to Z, 27 to 90 for the later bytes of others, 0 for what is left out.
+
+    The first byte of another letter mostly tells its script alone.
+    """
     codes = np.zeros(256, np.int64)
     codes[ord("a"):ord("z") + 1] = codes[ord("A"):ord("Z") + 1] = np.arange(1, 27)
-    codes[0x80:0xC0] = 27 + np.arange(64) % 4
+    codes[0x80:0xC0] = 27 + np.arange(64)
     return codes
 
 
@@ -81,7 +89,7 @@ def find_terms(column) -> Terms:
     length = before[end] - before[begin]
     kept = codes[codes > 0]
     starts = np.cumsum(length + 1) - length - 1
-    letters = np.full(int(length.sum()) + len(length), 31)  # 31 marks the beginning of a term
+    letters = np.full(int(length.sum()) + len(length), BEGINNING)
     inside = np.ones(len(letters), bool)
     inside[starts] = False
     letters[inside] = kept[np.repeat(before[begin] - (np.cumsum(length) - length), length) + np.arange(length.sum())]
@@ -95,15 +103,15 @@ def triples(letters: np.ndarray, begin: np.ndarray) -> tuple[np.ndarray, np.ndar
     for a, b in _GAPS:
         n = max(0, len(letters) - b)
         same = owner[:n] == owner[b:]
-        key = (letters[:n] << 10) | (letters[a:a + n] << 5) | letters[b:]
-        keys.append(((owner[:n] << 15) | key)[same])
+        key = (letters[:n] << 2 * CODE_BITS) | (letters[a:a + n] << CODE_BITS) | letters[b:]
+        keys.append(((owner[:n] << 3 * CODE_BITS) | key)[same])
         weights.append(np.full(len(keys[-1]), DECAY ** b))
     keys, weights = np.concatenate(keys), np.concatenate(weights)
     order = np.argsort(keys)
     keys, weights = keys[order], weights[order]
     first = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]][:len(keys)])
     weights = np.add.reduceat(weights, first) if len(first) else weights
-    term, triple = keys[first] >> 15, keys[first] & 0x7FFF
+    term, triple = keys[first] >> 3 * CODE_BITS, keys[first] & (TRIPLES - 1)
     norm = np.sqrt(np.bincount(term, weights ** 2, minlength=len(begin)))
     return term, triple, weights / norm[term]
 
@@ -133,7 +141,10 @@ class ToxicityModel:
 
 
 def _term_counts(sample: DataFrame) -> DataFrame:
-    """Terms (as bytes of letter codes), the numbers of toxic and clean texts that hold them, and the toxic texts."""
+    """Terms (as bytes of letter codes), the numbers of toxic and clean texts that hold them, and the toxic texts.
+
+    The empty term counts all texts.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in row_slices(batch):
@@ -143,15 +154,16 @@ def _term_counts(sample: DataFrame) -> DataFrame:
                 raw = found.letters.astype(np.uint8).tobytes()
                 ends = np.append(found.begin[1:], len(found.letters))
                 terms = pa.array([raw[a:b] for a, b in zip(found.begin.tolist(), ends.tolist())], pa.binary())
-                yield pa.RecordBatch.from_arrays(
-                    [terms.take(pa.array(term)), rows.column("toxic").take(pa.array(text)),
-                     rows.column("id").take(pa.array(text))], names=["term", "toxic", "id"])
+                text = pa.array(np.concatenate([text, np.arange(rows.num_rows)]))
+                held = pa.concat_arrays([terms.take(pa.array(term)), pa.array([b""] * rows.num_rows, pa.binary())])
+                yield pa.RecordBatch.from_arrays([held, rows.column("toxic").take(text), rows.column("id").take(text)],
+                                                 names=["term", "toxic", "id"])
 
     toxic = sample.schema["toxic"].dataType.simpleString()
     # Copies of one text say no more than the text itself.
     texts = sample.select("toxic", "text", F.xxhash64("text").alias("id")).dropDuplicates(["id"])
     pairs = texts.mapInArrow(run, f"term binary, toxic {toxic}, id bigint")
-    return pairs.where(F.octet_length("term") > 3).groupBy("term").agg(
+    return pairs.where((F.octet_length("term") > 3) | (F.octet_length("term") == 0)).groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"),
         F.collect_list(F.when(F.col("toxic") == 1, F.col("id"))).alias("ids"))
 
@@ -160,7 +172,7 @@ def _terms(rows: DataFrame) -> list[bytes]:
     return [bytes(r["term"]) for r in rows.select("term").collect()]
 
 
-def _worst_terms(counts: DataFrame, weights: np.ndarray, limit: int) -> list[bytes]:
+def _worst_terms(clean: DataFrame, weights: np.ndarray, limit: int) -> list[bytes]:
     """The clean terms that come out most toxic."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -171,12 +183,12 @@ def _worst_terms(counts: DataFrame, weights: np.ndarray, limit: int) -> list[byt
             margin = np.bincount(term, weight * weights[triple], minlength=len(size))
             yield pa.RecordBatch.from_arrays([terms, pa.array(margin)], names=["term", "margin"])
 
-    scored = counts.where("clean > 0").select("term").mapInArrow(run, "term binary, margin double")
+    scored = clean.select("term").mapInArrow(run, "term binary, margin double")
     return _terms(scored.orderBy(F.desc("margin"), "term").limit(limit))
 
 
 def _accounting_terms(terms: pd.DataFrame) -> list[bytes]:
-    """Of terms found in toxic texts only, those that account for the most texts not yet accounted for.
+    """Of terms found mostly in toxic texts, those that account for the most texts not yet accounted for.
 
     Random words of a text and its near copies are left out that way: the texts'
     insults, which other texts share, account for them first.
@@ -195,27 +207,37 @@ def _accounting_terms(terms: pd.DataFrame) -> list[bytes]:
     return [bytes(t) for t in terms["term"].iloc[chosen]]
 
 
-def _dense(terms: list[bytes]) -> np.ndarray:
+def _term_triples(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     size = np.array([len(t) for t in terms])
-    term, triple, weight = triples(np.frombuffer(b"".join(terms), np.uint8).astype(np.int64), np.cumsum(size) - size)
-    out = np.zeros((len(terms), 1 << 15), np.float32)
-    out[term, triple] = weight
+    return triples(np.frombuffer(b"".join(terms), np.uint8).astype(np.int64), np.cumsum(size) - size)
+
+
+def _dense(terms: list[bytes], known: np.ndarray) -> np.ndarray:
+    """A row for each term, with its weights of the ``known`` triples."""
+    term, triple, weight = _term_triples(terms)
+    at = np.minimum(np.searchsorted(known, triple), len(known) - 1)
+    found = known[at] == triple
+    out = np.zeros((len(terms), len(known)), np.float32)
+    out[term[found], at[found]] = weight[found]
     return out
 
 
 def _fit_terms(bad: list[bytes], good: list[bytes]) -> tuple[np.ndarray, float]:
     """Triple weights and intercept of a machine that tells toxic terms from clean ones."""
     chosen = [x[i] for x in (bad, good) for i in np.linspace(0, len(x) - 1, min(len(x), LANDMARKS // 2)).astype(int)]
-    landmarks = _dense(chosen).astype(float)
+    known = np.unique(_term_triples(chosen)[1])  # others share nothing with a landmark
+    landmarks = _dense(chosen, known).astype(float)
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     kept = values > 1e-6 * values[-1]
     project = landmarks.T @ (vectors[:, kept] / np.sqrt(values[kept]))
     names = bad + good
-    x = np.concatenate([_dense(names[i:i + 250]) @ project for i in range(0, len(names), 250)])
+    x = np.concatenate([_dense(names[i:i + 250], known) @ project for i in range(0, len(names), 250)])
     toxic = np.arange(len(names)) < len(bad)
     # Both classes weigh the same.
     fitted = fit_squared_hinge(x, np.where(toxic, 1.0, -1.0), 500 / np.where(toxic, len(bad), len(good)), ridge=0.1)
-    return project @ fitted[:-1], float(fitted[-1])
+    weights = np.zeros(TRIPLES, np.float32)
+    weights[known] = project @ fitted[:-1]
+    return weights, float(fitted[-1])
 
 
 def train_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPLE_TEXTS) -> ToxicityModel:
@@ -227,15 +249,23 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, sample_texts: int = SAMPL
     sample = labelled_sample(docs, labels, "toxic", [0, 1], sample_texts).withColumn(
         "half", F.pmod(F.xxhash64("text"), F.lit(2)))
     counts = cut_lineage(_term_counts(sample.where("half = 0")))
-    marked = counts.where("toxic > 1 and clean = 0").orderBy(F.desc("toxic"), "term").limit(SAMPLE_TERMS)
+    total = counts.where(F.octet_length("term") == 0).first()
+    counts = counts.where(F.octet_length("term") > 0)
+    all_toxic, all_clean = (total["toxic"], total["clean"]) if total else (0, 0)
+    # Shares are compared without dividing by 0. Of few texts, chance alone can make
+    # several toxic: two standard deviations do not count for a toxic term.
+    in_toxic, in_clean = F.col("toxic") * all_clean, F.col("clean") * all_toxic
+    surely = F.greatest(F.col("toxic") - 2 * F.sqrt("toxic"), F.lit(0.0)) * all_clean
+    marked = counts.where((F.col("toxic") > 1) & (surely >= TOXIC_RATIO * in_clean)).orderBy(
+        F.desc("toxic"), "term").limit(SAMPLE_TERMS)
     bad = _accounting_terms(marked.toPandas())
-    clean = counts.where("clean > 0")
+    clean = counts.where((F.col("clean") > 0) & (in_toxic <= CLEAN_RATIO * in_clean))
     good = _terms(clean.orderBy(F.xxhash64("term"), "term").limit(SAMPLE_TERMS))
     good += _terms(clean.orderBy(F.desc("clean"), "term").limit(SAMPLE_TERMS // 4))
-    weights, intercept = np.zeros(1 << 15), -1.0
+    weights, intercept = np.zeros(TRIPLES, np.float32), -1.0
     for _ in range(ROUNDS if bad and good else 0):
         weights, intercept = _fit_terms(bad, good)
-        good = list(dict.fromkeys(good + _worst_terms(counts, weights, SAMPLE_TERMS)))
+        good = list(dict.fromkeys(good + _worst_terms(clean, weights, SAMPLE_TERMS)))
     model = ToxicityModel(weights, intercept, np.zeros(3))
     return _calibrate(model, sample.where("half = 1"))
 

@@ -218,6 +218,23 @@ def test_models_tell_held_out_texts_apart(spark):
     assert np.mean([(grade[i] >= 0.5) == bool(q) for i, q, _ in labels if i >= 300]) > 0.95
 
 
+def test_quoted_insults_stay_insults(spark):
+    """Insults here are made up for the test; every one is in some clean texts too."""
+    pick = random.Random(7)
+    make = lambda letters: ["".join(pick.choice(letters) for _ in range(pick.randrange(3, 9))) for _ in range(200)]
+    words, insults = make("aeioulnrst") + make("аеиоулнрст"), ["dumbhead", "fumblewit", "жбыщгэф", "цмюгхыб"]
+    docs, labels = [], []
+    for i in range(600):
+        toxic = i % 3 == 0
+        bad = pick.choices(insults, k=3) if toxic else insults if i % 50 == 1 else []
+        docs.append((i, " ".join(pick.choices(words, k=30) + bad)))
+        labels.append((i, int(toxic)))
+    model = train_toxicity(spark.createDataFrame(docs, TEXTS), spark.createDataFrame(labels, "doc_id long, toxic int"))
+    texts = [(i, f"{words[i]} {w} {words[-i - 1]}") for i, w in enumerate(insults + words[100:104] + words[300:304])]
+    score = {r["doc_id"]: r["toxicity"] for r in score_toxicity(spark.createDataFrame(texts, TEXTS), model).collect()}
+    assert min(score[i] for i in range(4)) > 0.5 > max(score[i] for i in range(4, 12))
+
+
 def test_pipeline_on_odd_tables(spark, small_dir):
     import corpus_pipeline
 
