@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words, is_contaminated
 from cinerank.llm.katz import score_katz, train_katz
+from cinerank.llm.middle_filling import digest_and_restore, fill_in_middle
 from cinerank.llm.near_duplicates import near_duplicate_groups
 from cinerank.llm.neighbours import nearest_neighbours
 from cinerank.llm.packing import pack_documents
 from cinerank.llm.quality import score_quality, train_quality
+from cinerank.llm.ranked_search import build_index, search_index
 from cinerank.llm.repeated_passages import remove_repeated_passages
 from cinerank.llm.site_templates import extract_main_text
+from cinerank.llm.text_tries import mark_exact_duplicates
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import tokenizer_path
 from cinerank.llm.toxicity import score_toxicity, train_toxicity
@@ -105,3 +108,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = train_katz(docs.where(~held_out))
     return score_katz(docs, model).select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known",
                                           F.lit(model.tokens).cast("bigint").alias("train_tokens"), "base_score", "score")
+
+
+def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents with the row that stays of those with an equal text."""
+    return mark_exact_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def middle_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents rearranged for filling in the middle, and restored from that; one row per document."""
+    found = digest_and_restore(fill_in_middle(read_table(spark, tables_dir, "documents")))
+    return found.withColumnRenamed("n_units", "n")
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The fifty best of all documents for each benchmark item."""
+    path = scratch_dir(spark, "search-index")
+    build_index(read_table(spark, tables_dir, "documents"), path)
+    return search_index(spark.read.parquet(path), read_table(spark, tables_dir, "benchmark"))
