@@ -22,7 +22,7 @@ from cinerank.operators.stats import supported_items
 from cinerank.plans.inputs import DEFAULT_NEWCOMER_SQL, USABLE_SQL, default_newcomer, tables
 from cinerank.plans.scoring import ITEM_FACTORS_SQL, USER_FACTORS_SQL
 from cinerank.plans.training import chosen_model
-from cinerank.sources.tables import RATINGS_SCHEMA, job_store
+from cinerank.sources.tables import job_store
 
 PROJECT_RATINGS_SQL = f"SELECT user_id, item_id, rating FROM ratings WHERE {USABLE_SQL}"
 
@@ -99,9 +99,9 @@ def create_table_if_absent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The store's ``ratings_base`` table; created with the ratings schema and rows if missing."""
     store = job_store(spark, tables_dir)
     if not store.exists("ratings_base"):
-        store.create_if_absent("ratings_base", RATINGS_SCHEMA)
+        # One write: a stop leaves no table, never an empty one.
         (ratings,) = tables(spark, tables_dir, "ratings")
-        store.append("ratings_base", ratings)
+        store.overwrite("ratings_base", ratings)
     return store.read("ratings_base")
 
 

@@ -142,8 +142,10 @@ def train_and_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     The chosen model's factor tables are written to the job store.
     """
     (ratings,) = tables(spark, tables_dir, "ratings")
+    # Taken before the fit: ratings replaced meanwhile make the saved model count as old.
+    fingerprint = table_fingerprint(spark, tables_dir, **FIT_SETTINGS)
     selection = select_model(ratings)
-    save_selection(job_store(spark, tables_dir), selection, table_fingerprint(spark, tables_dir, **FIT_SETTINGS))
+    save_selection(job_store(spark, tables_dir), selection, fingerprint)
     rows = [(m["rank"], m["validation_rmse"], m["validation_scored"], m["validation_dropped"],
              i == selection.best, selection.test["rmse"] if i == selection.best else None)
             for i, m in enumerate(selection.metrics)]

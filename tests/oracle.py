@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLE_NAMES = ("ratings", "movies", "tags", "landing_lines", "newcomer_ratings", "score_requests")
+TABLE_NAMES = ("ratings", "movies", "tags", "landing_lines", "landing_batches", "newcomer_ratings", "score_requests")
 
 
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
