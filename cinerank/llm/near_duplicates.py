@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinerank.llm.graph import connected_components
+from cinerank.llm.id_filter import KeyFilter
 from cinerank.llm.shingles import bands_needed, min_hash_bands, set_hashes, word_shingles
 from cinerank.llm.words import row_slices
 from cinerank.llm.workers import text_column
@@ -177,7 +178,9 @@ def near_duplicate_groups(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int
     sizes = nodes.select(F.col("set_id").alias("id"), "n_shingles", "least_doc")
     members = cut_lineage(_families(nodes).join(sizes, "id"))
     wanted = members.select(F.col("least_doc").alias("wanted")).distinct()
-    texts = docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
+    # Only texts that may be in a family are shuffled.
+    near = docs.where(KeyFilter(wanted, F.xxhash64("wanted")).passes(F.xxhash64("doc_id")))
+    texts = near.join(wanted, near["doc_id"].eqNullSafe(wanted["wanted"]), "left_semi")
     tiles = _tiles(members, percent, block).join(_shingle_sets(texts, n), "id")
     components = connected_components(_compare(tiles, percent))
     rooted = nodes.select("set_id", "least_doc").join(components.withColumnRenamed("id", "set_id"), "set_id", "left")
@@ -194,12 +197,21 @@ def keep_one_of_each_group(docs: DataFrame, n: int = SHINGLE_WORDS, percent: int
     All columns stay. Texts without words belong to no group and all stay; of
     repeated rows one stays.
     """
-    groups = cut_lineage(near_duplicate_groups(docs, n, percent).select("doc_id", "text_id", "group_id"))
+    groups = near_duplicate_groups(docs, n, percent).where("group_id is not null")
+    rows = cut_lineage(groups.groupBy("group_id", "doc_id", "text_id").agg(F.count(F.lit(1)).alias("copies")))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")).alias("first")
-    chosen = groups.where("group_id is not null").groupBy("group_id").agg(first).select(
-        F.col("first.doc_id").alias("__doc"), F.col("first.text_id").alias("__text"))
+    chosen = rows.groupBy("group_id").agg(first)
+    stays = F.col("doc_id").eqNullSafe(F.col("first.doc_id")) & (F.col("text_id") == F.col("first.text_id"))
+    marked = rows.join(chosen, "group_id").select(F.col("doc_id").alias("__doc"), F.col("text_id").alias("__text"),
+                                                  stays.alias("__stays"), "copies")
+    # Rows that go, and repeated ones that stay once. All others stay without a look at the rest.
+    doubtful = cut_lineage(marked.where(~F.col("__stays") | (F.col("copies") > 1)).drop("copies"))
     keyed = docs.withColumn("__text_id", F.xxhash64(text_column(docs)))
-    same = keyed["doc_id"].eqNullSafe(F.col("__doc")) & (keyed["__text_id"] == F.col("__text"))
-    grouped = keyed.join(chosen, same, "left_semi").dropDuplicates(["doc_id", "__text_id"]).drop("__text_id")
-    wordless = docs.where(~F.coalesce(text_column(docs).rlike(r"[^\x20\x09-\x0D]"), F.lit(False)))
-    return grouped.unionByName(wordless)
+    key = F.xxhash64("doc_id", "__text_id")
+    keyed = keyed.withColumn("__near", KeyFilter(doubtful, F.xxhash64("__doc", "__text")).passes(key))
+    near = keyed.where("__near")
+    same = near["doc_id"].eqNullSafe(F.col("__doc")) & (near["__text_id"] == F.col("__text"))
+    alone = near.join(doubtful, same, "left_anti")
+    repeated = near.join(doubtful.where("__stays"), same, "left_semi").dropDuplicates(["doc_id", "__text_id"])
+    kept = keyed.where("not __near").unionByName(alone).unionByName(repeated)
+    return kept.select(docs.columns)
