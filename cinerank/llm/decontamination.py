@@ -33,7 +33,9 @@ class BenchmarkBlock:
 
     def __init__(self, names: list[str], texts: list[str], n: int):
         words = Words(pa.array(texts, pa.string()), ALPHANUMERIC)
-        self.names = np.array(names, dtype=object)
+        distinct = {name: k for k, name in enumerate(dict.fromkeys(names))}
+        self.names = np.array(list(distinct), dtype=object)
+        self.name = np.array([distinct[name] for name in names], np.int64)  # several texts can have one id
         self.searchers = []
         sizes = np.minimum(words.counts, n)
         for length in np.unique(sizes[sizes > 0]):
@@ -47,7 +49,7 @@ class BenchmarkBlock:
             self.searchers.append((searcher, item[order], owners))
 
     def find(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Which words are hit, and (document, item) pairs."""
+        """Which words are hit, and pairs of a document and the place of an item id in ``names``."""
         change = np.zeros(len(words.hashes) + 1, np.int64)
         row, pairs = words.row, []
         for searcher, items, owners in self.searchers:
@@ -59,7 +61,7 @@ class BenchmarkBlock:
             seen = np.unique(np.stack([row[begin], pattern], axis=1), axis=0)
             size = owners[seen[:, 1] + 1] - owners[seen[:, 1]]
             place = np.repeat(owners[seen[:, 1]] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            pairs.append(np.stack([np.repeat(seen[:, 0], size), items[place]], axis=1))
+            pairs.append(np.stack([np.repeat(seen[:, 0], size), self.name[items[place]]], axis=1))
         pairs = np.unique(np.concatenate(pairs), axis=0) if pairs else np.zeros((0, 2), np.int64)
         return np.cumsum(change[:-1]) > 0, pairs[:, 0], pairs[:, 1]
 

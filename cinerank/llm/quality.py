@@ -111,7 +111,7 @@ def train_quality(docs: DataFrame, labels: DataFrame, label: str = "quality",
 
     Rows without a grade are ignored. With fewer than two grades, all texts get that grade, or 0.
     """
-    grades = sorted(r[0] for r in labels.where(f"{label} is not null").select(label).distinct().limit(100).collect())
+    grades = sorted(r[0] for r in labels.where(f"{label} is not null").select(label).distinct().collect())
     if len(grades) < 2:
         return QualityModel(grades or [0], np.zeros(FEATURES), np.zeros(0))
     sample = labelled_sample(docs, labels, label, grades, sample_texts)

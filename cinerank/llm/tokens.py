@@ -62,7 +62,8 @@ class UnitEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
+        # Texts that hold the name of a special token take the full path, in any letter case.
+        self.names = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.bpe = self.tokenizer.model
         self.letters = _byte_letters()
         self.keeps_space = keeps_space
@@ -133,6 +134,17 @@ class UnitEncoder:
         b[tail], w[tail] = cut[split], 0
         return b, e, p, w, odd
 
+    def _with_special_tokens(self, data: np.ndarray, offsets: np.ndarray) -> list[int]:
+        """The texts that hold the name of a special token."""
+        raw, found = data.tobytes().lower(), []
+        for name in self.names:
+            at = raw.find(name)
+            while at >= 0:
+                text = int(np.searchsorted(offsets, at, side="right")) - 1
+                found.append(text)
+                at = raw.find(name, int(offsets[text + 1]))
+        return found
+
     def encode(self, column) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts of a string column joined, and the n + 1 offsets of the texts' ids."""
         if len(self.index) > self.cache_units:
@@ -158,6 +170,7 @@ class UnitEncoder:
         out = ends[first_unit]
         if self.keeps_space:
             odd[np.searchsorted(first_unit, np.flatnonzero(self.unusual[where]), side="right") - 1] = True
+        odd[self._with_special_tokens(data, offsets)] = True
         if not odd.any():
             return ids, out
         parts = [ids[out[i]:out[i + 1]] for i in range(len(odd))]

@@ -6,8 +6,9 @@ import hashlib
 import sys
 import types
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinerank.llm.tokens import UnitEncoder
@@ -37,8 +38,10 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, values: list
 
     Which rows are taken depends on their doc_id alone. Other labels are ignored.
     """
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = labels.where(F.col(label).isin(values)).select("doc_id", F.col(label).cast("int").alias(label)).distinct()
-    chosen = chosen.withColumn("n", F.row_number().over(order)).where(F.col("n") <= limit // len(values)).drop("n")
+    known = labels.where(F.col(label).isin(values)).select("doc_id", F.col(label).cast("int").alias(label)).distinct()
+    # A sort with a limit keeps no more than the limit in any task, however many labels there are.
+    first = [known.where(F.col(label) == value).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit // len(values))
+             for value in values]
+    chosen = reduce(DataFrame.unionByName, first)
     texts = docs.select("doc_id", text_column(docs).alias("text"))
     return texts.join(F.broadcast(chosen), "doc_id")  # at most ``limit`` pairs of numbers

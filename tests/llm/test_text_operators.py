@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cinerank.llm import repeated_passages
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words
@@ -32,9 +33,19 @@ ODD_TEXTS = ["a  b", "  lead", "trail  ", "x\n\ny z", "a \n b", "tab\tx y", "nb
 @pytest.mark.parametrize("name, keeps_space", [("byte_bpe_50k.json", True), ("word_bpe_49k.json", False)])
 def test_units_encode_like_whole_texts(name, keeps_space):
     encoder = UnitEncoder(open(tokenizer_path(name), encoding="utf-8").read(), keeps_space)
-    ids, offsets = encoder.encode(pa.array(ODD_TEXTS, pa.string()))
-    for i, text in enumerate(ODD_TEXTS):
-        assert ids[offsets[i]:offsets[i + 1]].tolist() == encoder.whole(text or ""), repr(text)
+    untouched = Tokenizer.from_file(tokenizer_path(name))
+    texts = [*ODD_TEXTS, "x<|endoftext|>", "<|ENDOFTEXT|>", "<|endoftext|><|endoftext|> a", "<|endof", "text|>", "end"]
+    ids, offsets = encoder.encode(pa.array(texts, pa.string()))
+    for i, text in enumerate(texts):
+        expected = untouched.encode(text or "", add_special_tokens=False).ids
+        assert ids[offsets[i]:offsets[i + 1]].tolist() == expected, repr(text)
+
+
+def test_an_item_id_with_two_texts_counts_once(spark):
+    docs = spark.createDataFrame([(1, "one two and three four")], TEXTS)
+    items = spark.createDataFrame([(5, "one two"), (5, "three four")], "item_id long, text string")
+    for block_bytes in (1, 1 << 20):
+        assert find_benchmark_passages(docs, items, block_bytes=block_bytes).first()["items"] == ["5"]
 
 
 def test_word_aligned_coding_round_trip():
@@ -243,3 +254,11 @@ def test_pipeline_on_odd_tables(spark, small_dir):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string, n_chars long")
     for _, stage in corpus_pipeline.STAGES[:-1]:
         assert stage(spark, docs, small_dir).collect() == []
+
+
+def test_unseen_words_have_a_chance_when_all_others_are_frequent(spark):
+    model = train_katz(spark.createDataFrame([(k, "a b") for k in range(10)], TEXTS))
+    texts = spark.createDataFrame([(1, "c"), (2, "a b"), (3, "a c"), (4, "")], TEXTS)
+    score = {row["doc_id"]: row["score"] for row in score_katz(texts, model).collect()}
+    assert all(np.isfinite(value) and value < 0 for value in score.values())
+    assert score[2] > score[3] and score[2] > score[1]
