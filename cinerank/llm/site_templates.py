@@ -1,9 +1,9 @@
 """Main text of web pages, without the parts a site repeats on its pages.
 
-What a page itself calls a menu, an advert or the like goes by that name. Every other
-element outside running text is hashed with all it holds, and Spark counts on how many
-different pages of a host each hash occurs. Elements on a few of them are the site's
-template and go, however many pages the host has.
+Every element outside running text is hashed with all it holds, and Spark counts on how
+many different pages of a host each hash occurs. Elements on a few of them are the site's
+template and go, however many pages the host has. Menus, adverts and the like that no
+other page repeats, as on hosts with few pages, go by their tag or name.
 
 Copied articles are articles: pages with the same articles count as one page, no
 element that holds an article is part of a template, and paragraphs within an article
@@ -115,7 +115,10 @@ def _amid_text(page: Page, element: Element) -> bool:
 
 
 def _candidates(page: Page, articles: list[Element], furniture: list[Element]) -> list[Element]:
-    """Elements that could belong to a site's template: none that is or holds running text of an article."""
+    """Elements that could belong to a site's template: none that is or holds running text of an article.
+
+    ``furniture`` is counted as a whole, without the elements inside.
+    """
     texts = articles or _outermost([e for e in page.elements if e.tag == "main"])
     size = None
     prose: list[Element] = []
@@ -127,7 +130,7 @@ def _candidates(page: Page, articles: list[Element], furniture: list[Element]) -
                 prose.append(e)
     prose = _outermost(prose)
     kept = [*articles, *prose]
-    out = []
+    out = [e for e in furniture if e.tag != "head"]
     for e in page.elements[1:]:
         if e.tag in ("html", "head", "body", "article", "main") or any(_holds(f, e) for f in furniture):
             continue
@@ -150,6 +153,14 @@ def main_text(source: str, template: set[int]) -> str:
     return text or (_text_without(page, articles, gone) if repeated else "")
 
 
+def digests_outside_text(source: str) -> tuple[int, set[int]]:
+    """A hash of the page's articles (of all of it, if it has none), and those of all elements that could be template."""
+    page = Page(source)
+    articles, furniture = _articles_and_furniture(page)
+    found = {page.digest(e) for e in _candidates(page, articles, furniture)}
+    return hash_text(" ".join(page.text(e.begin, e.end, []) for e in articles) or source) if found else 0, found
+
+
 def _text_without(page: Page, articles: list[Element], gone: list[Element]) -> str:
     ranges = [(e.begin, e.end) for e in gone]
     mains = [e for e in page.elements if e.tag == "main"]
@@ -180,14 +191,10 @@ def _page_elements(pages: DataFrame) -> DataFrame:
         for batch in batches:
             row, contents, digests = [], [], []
             for i, source in enumerate(batch.column("html").to_pylist()):
-                page = Page(source)
-                articles, furniture = _articles_and_furniture(page)
-                found = {page.digest(e) for e in _candidates(page, articles, furniture)}
-                if found:
-                    content = hash_text(" ".join(page.text(e.begin, e.end, []) for e in articles) or source)
-                    row += [i] * len(found)
-                    contents += [content] * len(found)
-                    digests += found
+                content, found = digests_outside_text(source)
+                row += [i] * len(found)
+                contents += [content] * len(found)
+                digests += found
             row = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays(
                 [batch.column("host").take(row), batch.column("page").take(row), pa.array(contents, pa.int64()),

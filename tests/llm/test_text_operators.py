@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+from collections import Counter
+from urllib.parse import urlsplit
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +20,7 @@ from cinerank.llm.neighbours import nearest_neighbours
 from cinerank.llm.packing import pack_documents
 from cinerank.llm.quality import score_quality, train_quality
 from cinerank.llm.simple8b import decode_words, encode_words
-from cinerank.llm.site_templates import extract_main_text, main_text
+from cinerank.llm.site_templates import digests_outside_text, extract_main_text, main_text, site_templates
 from cinerank.llm.suffix_intervals import repeated_starts
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import UnitEncoder, tokenizer_path
@@ -159,6 +161,27 @@ def test_templates_by_number_of_pages(spark):
         **{i: f"Story {i} of York today" for i in range(60)}, **{100 + i: "Copied story" for i in range(3)}}
 
 
+def test_template_counts_equal_a_plain_count(spark, mid_dir):
+    pages = spark.read.parquet(f"{mid_dir}/pages.parquet").select("page_id", "url", "html")
+    # Menus, named or not, are counted like everything else outside the articles.
+    made = [(10**9 + i, "http://Shop.example:80/x?" + str(i), f"<nav><a>Home</a></nav><div><i>Sale {i % 3}</i></div>"
+             f"<article>Item {i // 2}</article><footer>{i}</footer>") for i in range(9)]
+    rows = pages.collect() + [(*r,) for r in made] + [(5, None, None), (6, "odd", "<nav>")]
+    pages_with: dict = {}
+    for _, url, source in rows:
+        host = (urlsplit(url or "").hostname or "") if "//" in (url or "") else ""
+        content, found = digests_outside_text(source or "")
+        for digest in found:
+            pages_with.setdefault((host, digest), {}).setdefault(content, set()).add((url, source))
+    expected = Counter()
+    for (_, digest), contents in pages_with.items():
+        if len(contents) >= 3:
+            expected[digest] += len(set().union(*contents.values()))
+    found = site_templates(pages.unionByName(spark.createDataFrame(rows[-11:], pages.schema)))
+    counts = found.select(F.explode("template").alias("digest")).groupBy("digest").count().collect()
+    assert {r["digest"]: r["count"] for r in counts} == expected and len(expected) > 4
+
+
 def test_neighbours_have_true_distances(spark):
     r = np.random.default_rng(3)
     x = r.normal(size=(600, 16)).astype("f4")
