@@ -210,16 +210,19 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
     Pages without such elements are left out.
     """
     spark = pages.sparkSession
-    path = scratch_dir(spark, "page-elements")
-    _page_elements(pages).write.parquet(path)  # read twice
-    elements = spark.read.parquet(path).withColumn("part", F.pmod("page", F.lit(PARTS)).cast("int"))
+    path = scratch_dir(spark, "site-templates")
+    _page_elements(pages).write.parquet(f"{path}/elements")  # read twice
+    elements = spark.read.parquet(f"{path}/elements").withColumn("part", F.pmod("page", F.lit(PARTS)).cast("int"))
     # Bit i of ``parts`` tells that part i has pages with the element.
     bits = F.bit_or(F.expr("shiftleft(1L, part)")).alias("parts")
     counts = elements.groupBy("host", "digest", "content").agg(bits).groupBy("host", "digest").agg(
         F.count("*").alias("pages"), F.bit_or("parts").alias("parts"))
     part = F.explode(F.filter(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda i: F.getbit("parts", i) == 1)).alias("part")
     often = counts.where(F.col("pages") >= min_pages).select("host", "digest", part)
-    return elements.join(often, ["host", "digest", "part"]).groupBy("page").agg(F.collect_set("digest").alias("template"))
+    found = elements.join(often, ["host", "digest", "part"]).groupBy("page").agg(F.collect_set("digest").alias("template"))
+    # Of a written table Spark knows the size before it joins, and need not shuffle the pages if it is small.
+    found.write.parquet(f"{path}/templates")
+    return spark.read.parquet(f"{path}/templates")
 
 
 def extract_main_text(pages: DataFrame, min_pages: int = MIN_PAGES) -> DataFrame:
