@@ -17,14 +17,14 @@ import sys
 
 from pyspark.sql import DataFrame
 
-from cinerank.plans import components, recommend, reports, scoring, tags, training
+from cinerank.plans import backtests, catalog_merge, components, discovery, explanations, recommend, reports, scoring, tags, training
 
 
 def available_jobs() -> dict:
     """Public functions of the job modules that take (spark, tables_dir), with every other
     parameter optional, and return a DataFrame."""
     jobs = {}
-    for module in (reports, tags, scoring, components, training, recommend):
+    for module in (reports, tags, scoring, components, training, recommend, explanations, backtests, discovery, catalog_merge):
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue

@@ -28,8 +28,9 @@ def exact_duplicate_groups(ratings: DataFrame) -> DataFrame:
 def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """One row per check with the number of offending rows (zero counts included).
 
-    The rows are shuffled once, by (user_id, item_id); grouping by full
-    content and then by pair both reuse that partitioning. An exact repeat is
+    Rows are grouped by full content and the contents then by pair, both
+    partially before they are shuffled, so a pair rated very often is spread
+    over the tasks and reaches its own as one row from each. An exact repeat is
     a row beyond the first of its content group; a re-rating is a row beyond
     the first of its pair that is not an exact repeat, i.e. one per extra
     distinct content of the pair. Row-level checks are a plain global
@@ -42,8 +43,7 @@ def rating_quality_report(ratings: DataFrame, movies: DataFrame) -> DataFrame:
         F.count(F.when(F.isnan(r), 1)).alias("nan_rating"),
         F.count(F.when(r.isNotNull() & ~F.isnan(r) & ~r.isin(ON_SCALE_VALUES), 1)).alias("off_scale"),
         F.count(F.when(F.col("rated_at").isNull(), 1)).alias("null_rated_at"))
-    contents = (ratings.select(*CONTENT_COLS).repartition("user_id", "item_id")
-                .groupBy(*CONTENT_COLS).agg(F.count(F.lit(1)).alias("n")))
+    contents = ratings.groupBy(*CONTENT_COLS).agg(F.count(F.lit(1)).alias("n"))
     repeats = (contents.groupBy("user_id", "item_id")
                .agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("n_contents"))
                .agg(F.sum(F.col("n") - F.col("n_contents")).alias("exact_repeat"),
