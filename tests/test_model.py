@@ -10,7 +10,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cinerank.operators.als import DEFAULT_BLOCKS, fit_als
+from cinerank.operators.als import DEFAULT_BLOCKS, block_count, fit_als
 from cinerank.operators.evaluate import choose_best
 from cinerank.operators.ratings import project_ratings, usable
 from cinerank.plans import recommend, training
@@ -51,6 +51,21 @@ def test_same_input_and_seed_give_same_factors(spark, small_dir):
     assert all(np.allclose(ua[k], ub[k], atol=1e-5) for k in ua)
 
 
+def test_a_fit_keeps_the_shuffle_files_of_one_iteration(spark, small_dir):
+    (ratings,) = tables(spark, small_dir, "ratings")
+    data = project_ratings(usable(ratings))
+    shuffles = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    before = {shuffles.keys().toSeq().apply(i) for i in range(shuffles.size())}
+    model = fit_als(data, max_iter=10)
+    kept = {shuffles.keys().toSeq().apply(i) for i in range(shuffles.size())} - before
+    assert model.users.count() and len(kept) < 10
+
+
+def test_large_inputs_get_more_blocks_not_larger_ones():
+    assert block_count(700_000) == block_count(100_000_000) == DEFAULT_BLOCKS
+    assert block_count(420_000_000) == 42
+
+
 def _md5_byte(text: str, j: int = 0) -> int:
     return int(hashlib.md5(text.encode()).hexdigest()[2 * j:2 * j + 2], 16)
 
