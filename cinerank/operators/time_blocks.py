@@ -67,8 +67,10 @@ def range_stats(ratings: DataFrame, ranges: DataFrame) -> DataFrame:
     levels = max(1, int(longest).bit_length())
     needed = days.select("range_id", "item_id", F.inline(_blocks_of_range(levels)))
     # Items without a range are left out before their days are summed.
-    wanted = ratings.join(ranges.select("item_id").distinct(), "item_id", "left_semi")
-    sums = needed.join(block_sums(wanted, levels), ["item_id", "level", "block"]).groupBy("range_id").agg(
+    # Merge joins, as Spark's size estimates miss the rows that a range is turned into: it
+    # would send them all through the driver.
+    wanted = ratings.join(ranges.select("item_id").distinct().hint("merge"), "item_id", "left_semi")
+    sums = needed.hint("merge").join(block_sums(wanted, levels), ["item_id", "level", "block"]).groupBy("range_id").agg(
         F.sum("n").alias("n"), F.sum("total").alias("total"))
-    return ranges.join(sums, "range_id", "left").select(
+    return ranges.join(sums.hint("merge"), "range_id", "left").select(
         *ranges.columns, F.coalesce("n", F.lit(0)).alias("n"), (F.col("total") / F.col("n")).alias("avg"))

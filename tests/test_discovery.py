@@ -64,6 +64,11 @@ def test_date_ranges_equal_direct_sums(spark):
         assert row["avg"] == (pytest.approx(sum(inside) / len(inside)) if inside else None)
 
 
+def test_the_blocks_of_ranges_are_not_sent_through_the_driver(spark, mid_dir):
+    plan = discovery.date_range_item_stats(spark, mid_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_planted_shift_is_found_whatever_the_partitions(spark):
     r = random.Random(3)
     days = [(1, k, r.choice([4, 5, 6]) + (3 if k >= 60 else 0)) for k in range(100) for _ in range(3)]
