@@ -21,6 +21,9 @@ from cinerank.operators.ratings import usable
 from cinerank.sources.tables import RATINGS_SCHEMA, TableStore
 
 
+ROCKSDB_STATE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def ratings_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
     """The rating files of ``source_dir`` as a stream, oldest files first."""
     return (spark.readStream.schema(RATINGS_SCHEMA)
@@ -33,18 +36,22 @@ def start_available_now(writer, checkpoint: str, state_partitions: int | None =
 
     ``state_partitions`` sets how many state-store partitions a stateful query
     gets the first time it starts with ``checkpoint`` (later restarts keep the
-    number recorded there). The session setting is restored right after.
+    number recorded there). State is kept in RocksDB, on disk, as it grows with the keys
+    ever seen. The session's settings are restored right after.
     """
     writer = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-    if state_partitions is None:
-        return writer.start()
     spark = SparkSession.getActiveSession()
-    previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    wanted = {"spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE}
+    if state_partitions is not None:
+        wanted["spark.sql.shuffle.partitions"] = str(state_partitions)
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         return writer.start()
     finally:
-        spark.conf.set("spark.sql.shuffle.partitions", previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)
 
 
 def _start(df: DataFrame, mode: str, checkpoint: str, write, state_partitions: int | None = None) -> StreamingQuery:
