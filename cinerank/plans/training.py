@@ -25,12 +25,16 @@ from cinerank.operators.als import DEFAULT_BLOCKS, DEFAULT_MAX_ITER, DEFAULT_REG
 from cinerank.operators.factors import FactorModel, predict_pairs, predict_pairs_left
 from cinerank.operators.ratings import distinct_ids, project_ratings, usable, with_split
 from cinerank.plans.inputs import default_newcomer, has_ratings, tables
+from cinerank.session import scratch_dir
 from cinerank.sources.tables import TableStore, job_store, table_path
 
 log = logging.getLogger(__name__)
 
 CANDIDATE_RANKS = (4, 8, 12)
 FACTOR_TABLES = ("user_factors", "item_factors")
+# Ranks are fitted at the same time while their ratings are no more than this together; beyond,
+# the fits keep the cluster busy one by one, and the disk holds the shuffle files of one of them.
+RATINGS_AT_ONCE = 10_000_000
 
 
 @dataclass
@@ -63,6 +67,15 @@ FIT_SETTINGS = {"ranks": list(CANDIDATE_RANKS), "reg_param": DEFAULT_REG_PARAM,
                 "max_iter": DEFAULT_MAX_ITER, "num_blocks": DEFAULT_BLOCKS, "ratings_per_block": RATINGS_PER_BLOCK}
 
 
+def _written(model: FactorModel) -> FactorModel:
+    """The model read back from scratch files, so that nothing of its fit is needed any more."""
+    spark = model.users.sparkSession
+    root = scratch_dir(spark, "model")
+    for side, factors in (("users", model.users), ("items", model.items)):
+        factors.write.parquet(f"{root}/{side}")
+    return FactorModel(spark.read.parquet(f"{root}/users"), spark.read.parquet(f"{root}/items"), model.rank)
+
+
 def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_SEED,
                  split_seed: int = 0, reg_param: float = DEFAULT_REG_PARAM,
                  max_iter: int = DEFAULT_MAX_ITER) -> Selection:
@@ -76,18 +89,21 @@ def select_model(ratings: DataFrame, ranks=CANDIDATE_RANKS, seed: int = DEFAULT_
     labelled = with_split(project_ratings(usable(ratings)), split_seed).persist(StorageLevel.MEMORY_AND_DISK)
     parts = {name: labelled.where(F.col("split") == name).drop("split")
              for name in ("train", "validation", "test")}
+
     def fit_and_score(rank: int):
         model = fit_als(parts["train"], rank=rank, max_iter=max_iter, reg_param=reg_param, seed=seed)
+        if at_once < len(ranks):
+            model = _written(model)
         report = evaluate.rmse_report(parts["validation"], model).first()
         log.info("rank %s validation RMSE %s", rank, report["rmse"])
         return model, {"rank": rank, "validation_rmse": report["rmse"],
                        "validation_scored": report["n_scored"], "validation_dropped": report["n_dropped"]}
 
     try:
-        labelled.count()
+        at_once = max(1, min(len(ranks), RATINGS_AT_ONCE // max(1, labelled.count())))
         # The fits are independent Spark jobs with fixed seeds; running them from
         # separate threads lets the scheduler overlap them without changing results.
-        with ThreadPoolExecutor(max_workers=len(ranks)) as pool:
+        with ThreadPoolExecutor(max_workers=at_once) as pool:
             results = list(pool.map(fit_and_score, ranks))
         models = [m for m, _ in results]
         metrics = [r for _, r in results]

@@ -92,6 +92,27 @@ def test_rank_search_returns_the_best_model_not_the_last(spark):
     assert len(selection.model.users.first()["features"]) == 8
 
 
+def test_large_inputs_are_fitted_one_rank_at_a_time(spark, monkeypatch):
+    """The same outcome as with all fits at once, and no fit's shuffle files are kept for the next."""
+    ratings = planted_ratings(spark)
+    together = training.select_model(ratings)
+    shuffles = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().mapOutputTracker().shuffleStatuses()
+    kept, fit = [], training.fit_als
+
+    def counted(*args, **settings):
+        model = fit(*args, **settings)
+        kept.append(shuffles.size())
+        return model
+
+    monkeypatch.setattr(training, "fit_als", counted)
+    monkeypatch.setattr(training, "RATINGS_AT_ONCE", 1)
+    alone = training.select_model(ratings)
+    assert [m["rank"] for m in alone.metrics] == [4, 8, 12] and alone.rank == together.rank
+    assert [m["validation_rmse"] for m in alone.metrics] == pytest.approx(
+        [m["validation_rmse"] for m in together.metrics], rel=1e-6)
+    assert kept[2] <= kept[0] + 3
+
+
 def test_choose_best_rules():
     assert choose_best([2.0, 1.0, 1.0]) == 1
     assert choose_best([float("nan"), 3.0, None]) == 1
