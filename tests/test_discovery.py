@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from cinerank.operators import walks
 from cinerank.operators.audiences import shared_raters
 from cinerank.operators.sessions import item_transitions
 from cinerank.operators.shifts import mean_shifts
@@ -121,3 +122,16 @@ def test_walks_reach_the_end_of_a_long_chain(spark):
     rows = found.collect()
     assert [(r["user_id"], r["item_id"]) for r in rows] == [(0, 12)]
     assert rows[0]["score"] == pytest.approx(exact_walk(chain, 0)[12], rel=1e-3)
+
+
+def test_walks_do_not_depend_on_groups_and_blocks(spark, monkeypatch):
+    likes = [(u, i) for u in range(8) for i in range(6) if (u * 5 + i * 3) % 4 < 2]
+    table = spark.createDataFrame(likes, "user_id long, item_id long")
+    items, users = table.select("item_id").distinct(), spark.createDataFrame([(u,) for u in range(4)], "user_id long")
+    monkeypatch.setattr(walks, "STARTS_AT_ONCE", 2)
+    monkeypatch.setattr(walks, "LINKS_PER_BLOCK", 12)
+    found = walk_recommendations(table, users, items, table.where("item_id = 0"), k=2).collect()
+    assert {r["user_id"] for r in found} == {u for u, _ in likes if u < 4}
+    for r in found:
+        assert r["item_id"] != 0 or (r["user_id"], 0) not in likes
+        assert r["score"] == pytest.approx(exact_walk(likes, r["user_id"])[r["item_id"]], rel=1e-3)
