@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from cinerank.llm import repeated_passages
 from cinerank.llm.decontamination import find_benchmark_passages, hit_words
-from cinerank.llm.katz import _discounted, _unpack, score_katz, train_katz
+from cinerank.llm.katz import RARE, _discounted, _unpack, score_katz, train_katz
 from cinerank.llm.near_duplicates import keep_one_of_each_group, near_duplicate_groups
 from cinerank.llm.neighbours import nearest_neighbours
 from cinerank.llm.packing import pack_documents
@@ -25,6 +25,7 @@ from cinerank.llm.suffix_intervals import repeated_starts
 from cinerank.llm.token_files import read_token_files, write_token_files
 from cinerank.llm.tokens import UnitEncoder, tokenizer_path
 from cinerank.llm.toxicity import score_toxicity, train_toxicity
+from cinerank.llm.words import combine
 from tests.llm import brute
 
 TEXTS = "doc_id long, text string"
@@ -219,14 +220,39 @@ def test_backoff_chances_add_up_to_one(spark):
         history, word = (keys >> np.uint64(20)).astype(int), (keys & np.uint64((1 << 20) - 1)).astype(int)
         np.add.at(total[0], history, 10 ** model.history[history] * _discounted(counts, model.pair_factors))
         np.add.at(total[1], history, model.chance[word])
+    links = spark.read.parquet(f"{model.path}/links").toPandas()
+    value = {key: x for row in spark.read.parquet(f"{model.path}/link_values").collect()
+             for key, x in zip(np.frombuffer(row["links"], "<u8"), np.frombuffer(row["link_values"], "<f8"))}
+    of_rare = links[links["history"] == RARE].groupby("before")
+    for before, after in of_rare:
+        before = np.uint64(before % 2 ** 64)
+        more = [10 ** value[x] - 1 for x in combine(np.full(len(after), before), after["word"].to_numpy().view(np.uint64))]
+        assert np.isclose(10 ** value[before] * (1 + (after["lower"] * more).sum()), 1)
+    links = links[links["history"] != RARE]
+    np.add.at(total[0], links["history"], 10 ** model.history[links["history"]] * _discounted(links["n"].to_numpy(), model.pair_factors))
+    np.add.at(total[1], links["history"], links["lower"])
     seen = total[0] > 0
-    assert seen.sum() > 8 and np.allclose((total[0] + 10 ** model.backoff * (1 - total[1]))[seen], 1)
+    assert seen.sum() + len(of_rare) > 8 and np.allclose((total[0] + 10 ** model.backoff * (1 - total[1]))[seen], 1)
     texts = [(1, "v11 v11"), (2, "v11 never"), (3, None), (3, None)]
     rows = {r["doc_id"]: r for r in score_katz(spark.createDataFrame(texts, TEXTS), model).collect()}
     assert [(rows[i]["n_tokens"], rows[i]["n_known"]) for i in (1, 2, 3)] == [(3, 3), (3, 2), (1, 1)]
     assert all(-50 < r["score"] < 0 for r in rows.values())
 
 
+@pytest.mark.parametrize("size", [0, 1, 5])
+def test_pairs_of_rare_words_keep_their_own_counts(spark, size):
+    pick = random.Random(8)
+    words = [f"v{i}" for i in range(12)]
+    docs = [(i, " ".join(pick.choices(words, range(1, 13), k=pick.randrange(12)))) for i in range(60)]
+    docs += [(100 + i, "left right") for i in range(3)] + [(110, "left"), (111, "right"), (112, "never seen before")]
+    table = spark.createDataFrame(docs, TEXTS)
+    train = table.where("doc_id < 112")
+    expected, found = ({r["doc_id"]: r for r in score_katz(table, train_katz(train, **limit)).collect()}
+                       for limit in ({}, {"vocabulary_size": size}))
+    for i, row in expected.items():
+        assert np.allclose(found[i][1:], row[1:], rtol=1e-5), docs[i % 100]
+
+
 def test_models_tell_held_out_texts_apart(spark):
     """Insults and junk here are made up for the test."""
     pick = random.Random(6)
