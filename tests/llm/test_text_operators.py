@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import Counter
 from urllib.parse import urlsplit
 
@@ -253,6 +254,19 @@ def test_pairs_of_rare_words_keep_their_own_counts(spark, size):
         assert np.allclose(found[i][1:], row[1:], rtol=1e-5), docs[i % 100]
 
 
+def test_segments_of_many_texts_take_little_memory():
+    pick = random.Random(9)
+    texts = ["".join(pick.choices("abcdefgh ", k=2000)) for _ in range(2000)]
+    batch = pa.record_batch({"id": pa.array(range(len(texts))), "text": pa.array(texts)})
+    tracemalloc.start()
+    try:
+        found = sum(part.num_rows for part in repeated_passages._find_segments(iter([batch]), 400, 100))
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert found > len(texts) and peak < 100 << 20
+
+
 def test_models_tell_held_out_texts_apart(spark):
     """Insults and junk here are made up for the test."""
     pick = random.Random(6)
