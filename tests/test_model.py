@@ -15,6 +15,7 @@ from cinerank.operators.evaluate import choose_best
 from cinerank.operators.ratings import project_ratings, usable
 from cinerank.plans import recommend, training
 from cinerank.plans.inputs import tables
+from cinerank.sources import fs
 
 
 def _factors(model):
@@ -113,6 +114,25 @@ def test_large_inputs_are_fitted_one_rank_at_a_time(spark, monkeypatch):
     assert kept[2] <= kept[0] + 3
 
 
+def test_only_the_best_model_so_far_is_kept_on_disk(spark, monkeypatch):
+    """Large inputs: the files of a model that lost are removed, those of the chosen one when it is no longer needed."""
+    made = []
+
+    class Noted(training.ScratchFolder):
+        def __init__(self, *args):
+            super().__init__(*args)
+            made.append(self.path)
+
+    monkeypatch.setattr(training, "ScratchFolder", Noted)
+    monkeypatch.setattr(training, "RATINGS_AT_ONCE", 1)
+    selection = training.select_model(planted_ratings(spark))
+    assert len(made) == 3 and selection.rank == 8
+    assert [path for path in made if fs.exists(spark, path)] == [selection.model.folder.path]
+    assert selection.model.users.count() > 0
+    selection.discard_model()
+    assert not any(fs.exists(spark, path) for path in made)
+
+
 def test_choose_best_rules():
     assert choose_best([2.0, 1.0, 1.0]) == 1
     assert choose_best([float("nan"), 3.0, None]) == 1
